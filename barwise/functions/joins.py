@@ -1,0 +1,27 @@
+"""Join helpers that broadcast a side only when its size is checked to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may hold and still be shipped to every executor.
+DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+_CONF_KEY = "spark.barwise.broadcastMaxRows"
+
+
+def broadcast_max_rows(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(_CONF_KEY, None)
+    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
+
+
+def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count runs as its own small job. Beyond the limit the frame is
+    returned unmarked and the join falls back to a shuffle join, so a
+    dimension that grows with the data never exhausts executor memory.
+    """
+    limit = broadcast_max_rows(df) if max_rows is None else max_rows
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
