@@ -1,21 +1,17 @@
 """DuckDB SQL that states what each query returns, used to test the Spark jobs.
 
-Each ``.sql`` file in this folder is named for the query it checks and
-reads the landed tables as views under their own names. The SQL is written
-for clarity, not speed, and follows each query's definition directly (for
-exponential means, the sequential fold), so it is an independent check of
-the window-based Spark plans.
+The statements live in ``barwise.oracles.sql``, one constant per query,
+and read the landed tables as views under their own names. They follow
+each query's definition directly (exponential means as the sequential fold,
+the delivery winner by row number), so they check the window-based Spark
+plans independently.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from barwise.oracles.sql import statements
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, for every ``.sql`` file of the package."""
-    out = {}
-    for entry in resources.files(__name__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = entry.read_text()
-    return dict(sorted(out.items()))
+    """Query name -> DuckDB SQL."""
+    return dict(sorted(statements().items()))
