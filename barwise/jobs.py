@@ -495,13 +495,19 @@ def greedy_policy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def research_run_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The research job: decision log, Q table, exploration rates and greedy policy, each written.
 
-    Each stage reads the table the previous one wrote, so reruns replace
-    the outputs and a failure repeats only the unfinished stage.
+    The research features are computed once and written; the decision log,
+    exploration rates, Q table and policy each read the table before them,
+    so reruns replace the outputs and a failure repeats only the unfinished
+    stage.
     """
     root = _out(spark, "research_run", out_dir)
-    features = _features(spark, data_dir)
-    log = _written(research.decision_log(features, read_table(spark, data_dir, "trade_actions")), f"{root}/decision_log")
-    _overwrite_parquet(research.epsilon_table(research.state_visit_decay(features)), f"{root}/epsilon_table")
+    steps = research.with_visit_decay(research.trim_warmup(_features(spark, data_dir)))
+    stored_steps = _written(
+        steps.select("ticker", "date", "state", "reward", "close", "visit", "epsilon"), f"{root}/research_steps"
+    )
+    actions = read_table(spark, data_dir, "trade_actions")
+    log = _written(research.decision_log_from_steps(stored_steps, actions), f"{root}/decision_log")
+    visits = stored_steps.filter(F.col("state").isNotNull())
+    _overwrite_parquet(research.epsilon_table(visits), f"{root}/epsilon_table")
     table = _written(policy.q_table(policy.q_values(log)), f"{root}/q_table")
     return _written(policy.greedy_policy(table), f"{root}/greedy_policy")
-

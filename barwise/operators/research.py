@@ -152,7 +152,11 @@ def decision_log(features: DataFrame, actions: DataFrame) -> DataFrame:
 
     The join is exact on ticker and date; a date logged twice gives two rows.
     """
-    steps = with_visit_decay(trim_warmup(features))
+    return decision_log_from_steps(with_visit_decay(trim_warmup(features)), actions)
+
+
+def decision_log_from_steps(steps: DataFrame, actions: DataFrame) -> DataFrame:
+    """The decision log from step rows that already carry state, reward, close and epsilon."""
     logged = actions.select("ticker", "date", "action", "action_choice")
     joined = steps.join(logged, ["ticker", "date"], "left")
     return joined.select(

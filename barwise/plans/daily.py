@@ -107,8 +107,17 @@ def replay_windows(
     bar is expanded over that calendar range and kept for the run dates
     listed in ``run_dates`` (a calendar-bounded table, broadcast after a
     size check), so the work is linear in the output.
+
+    Bars are clustered by ticker before they are expanded: the windows keyed
+    by (ticker, as_of) are satisfied by that clustering, so the expanded
+    rows, a year's worth per bar, never go through a shuffle. The partition
+    count is fixed (the session's shuffle partitions) because the bars alone
+    are small enough for adaptive execution to merge them into one task,
+    which would then carry all of the expanded work.
     """
-    expanded = bars.withColumn("as_of", F.explode(F.sequence(F.col("date"), F.date_add("date", days))))
+    parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = bars.repartition(parts, "ticker")
+    expanded = clustered.withColumn("as_of", F.explode(F.sequence(F.col("date"), F.date_add("date", days))))
     return expanded.join(small_side(run_dates.select("as_of")), "as_of", "left_semi")
 
 

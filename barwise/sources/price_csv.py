@@ -20,15 +20,15 @@ def csv_lines(files: DataFrame) -> DataFrame:
     Lines end in LF or CRLF; empty lines are skipped. The ticker is the file
     name without ``.csv``, upper-cased.
     """
-    lines = F.split(F.col("content"), "\n")
-    header = F.split(F.regexp_replace(F.element_at(lines, 1), "\r$", ""), ",")
-    out = files.select(
+    # Split each file and read its header once per file, before the lines
+    # are exploded, so the cost stays linear in the file size.
+    files = files.select(
         F.upper(F.regexp_replace("file_name", r"(?i)\.csv$", "")).alias("ticker"),
         "file_id",
         "modified_at",
-        header.alias("header"),
-        F.posexplode(lines).alias("index", "raw"),
-    )
+        F.split(F.col("content"), "\n").alias("lines"),
+    ).withColumn("header", F.split(F.regexp_replace(F.element_at("lines", 1), "\r$", ""), ","))
+    out = files.select("ticker", "file_id", "modified_at", "header", F.posexplode("lines").alias("index", "raw"))
     out = out.withColumn("line", F.regexp_replace("raw", "\r$", "")).filter(
         (F.col("index") > 0) & (F.col("line") != "")
     )
