@@ -34,8 +34,8 @@ from barwise.operators.indicators import (
     with_rsi,
 )
 from barwise.plans import daily
-from barwise.schemas import ALERT_COLUMNS
-from barwise.session import output_path
+from barwise.schemas import ALERT_COLUMNS, HISTORY_COLUMNS
+from barwise.session import checkpoint_root, output_path
 from barwise.sources import history as history_io
 from barwise.sources import payloads as payload_io
 from barwise.sources import price_csv
@@ -511,3 +511,74 @@ def research_run_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     _overwrite_parquet(research.epsilon_table(visits), f"{root}/epsilon_table")
     table = _written(policy.q_table(policy.q_values(log)), f"{root}/q_table")
     return _written(policy.greedy_policy(table), f"{root}/greedy_policy")
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+
+
+def _stream_paths(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> tuple[str, str]:
+    """Output folder of a stream and its checkpoint in the cluster's checkpoint folder.
+
+    The checkpoint is keyed by the input folder and the output folder
+    together: the same output resumes where it stopped, a new output starts
+    from the beginning of the feed.
+    """
+    import hashlib
+
+    source_tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = out_dir or output_path(spark, f"{name}/{source_tag}")
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{root}".encode()).hexdigest()[:16]
+    return root, f"{checkpoint_root(spark)}/{name}/{tag}"
+
+
+def stream_bar_upsert_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_pattern: str = "bar_feed.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Consume the delivery feed as a stream into the current-bar table; return the table."""
+    from barwise.streaming import feed as feed_streams
+
+    root, checkpoint = _stream_paths(spark, "stream_bar_upsert", data_dir, out_dir)
+    updates = feed_streams.current_bar_updates(
+        feed_streams.feed_stream(spark, data_dir, file_pattern, max_files_per_trigger)
+    )
+    sink = feed_streams.bar_upsert_sink(f"{root}/bars", f"{root}/staging")
+    feed_streams.run_stream(updates, sink, checkpoint)
+    return feed_streams.read_current_bars(spark, f"{root}/bars")
+
+
+def stream_signal_history_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_pattern: str = "bar_feed.parquet",
+    max_files_per_trigger: int | None = None, listings_dir: str | None = None,
+) -> DataFrame:
+    """Keep the whole-series signal history of the universe current from the feed stream."""
+    from barwise.streaming import feed as feed_streams
+    from barwise.streaming import signals
+
+    root, checkpoint = _stream_paths(spark, "stream_signal_history", data_dir, out_dir)
+    updates = feed_streams.current_bar_updates(
+        feed_streams.feed_stream(spark, data_dir, file_pattern, max_files_per_trigger)
+    )
+    lists = listings(spark, listings_dir or data_dir)
+    sink = signals.signal_history_sink(lists, f"{root}/bars", f"{root}/history", f"{root}/staging")
+    feed_streams.run_stream(updates, sink, checkpoint)
+    return spark.read.parquet(f"{root}/history").select(*HISTORY_COLUMNS)
+
+
+def stream_alert_events_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_pattern: str = "bar_feed.parquet",
+    max_files_per_trigger: int | None = None, listings_dir: str | None = None,
+) -> DataFrame:
+    """Emit and revise each run date's alerts as the feed stream delivers bars."""
+    from barwise.streaming import feed as feed_streams
+    from barwise.streaming import signals
+
+    root, checkpoint = _stream_paths(spark, "stream_alert_events", data_dir, out_dir)
+    updates = feed_streams.current_bar_updates(
+        feed_streams.feed_stream(spark, data_dir, file_pattern, max_files_per_trigger)
+    )
+    lists = listings(spark, listings_dir or data_dir)
+    sink = signals.alert_events_sink(lists, f"{root}/bars", f"{root}/alerts", f"{root}/staging")
+    feed_streams.run_stream(updates, sink, checkpoint)
+    return spark.read.parquet(f"{root}/alerts").select("as_of", *ALERT_COLUMNS).orderBy("as_of", *screen.ALERT_ORDER)

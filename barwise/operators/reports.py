@@ -77,7 +77,10 @@ def alert_digest(alerts: DataFrame, run_date: dt.date, skip_days: Iterable[int]
     A global aggregate always yields one row, so a day without alerts still
     gives a record with 0 and empty lists.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("rsi", "macd", "ticker", F.struct(*ALERT_COLUMNS).alias("a"))))
+    # Alert order, then company fields so that a ticker listed twice has a fixed order.
+    ordered = F.sort_array(
+        F.collect_list(F.struct("rsi", "macd", "ticker", "company_name", "industry", F.struct(*ALERT_COLUMNS).alias("a")))
+    )
     digest = alerts.agg(
         F.count(F.lit(1)).alias("alert_count"),
         F.transform(ordered, lambda e: e["a"]).alias("alerts"),

@@ -236,7 +236,8 @@ SELECT {LATEST_FEED_DATE} AS run_date,
        count(*) AS alert_count,
        coalesce(list({{'ticker': ticker, 'company_name': company_name, 'industry': industry, 'date': date,
                        'close': close, 'rsi': rsi, 'macd': macd, 'daily_mean_volume': daily_mean_volume,
-                       'action': action}} ORDER BY rsi, macd, ticker), []) AS alerts,
+                       'action': action}} ORDER BY rsi, macd, ticker, company_name NULLS FIRST, industry NULLS FIRST),
+                []) AS alerts,
        coalesce(list_sort(list(DISTINCT ticker || '_' || strftime({LATEST_FEED_DATE}, '%Y-%m-%d'))), []) AS report_names
 FROM alerts"""
 
@@ -479,3 +480,23 @@ def statements() -> dict[str, str]:
         for name, value in globals().items()
         if name.endswith("_SQL") and isinstance(value, str)
     }
+
+
+# --- streams: final tables after the whole feed is consumed ---------------------
+
+STREAM_BAR_UPSERT_SQL = MERGE_BAR_DELIVERIES_SQL
+
+STREAM_SIGNAL_HISTORY_SQL = with_ctes(
+    CURRENT_BARS,
+    """
+universe AS (
+  SELECT DISTINCT symbol2 AS ticker FROM listings
+  WHERE symbol2 IS NOT NULL AND (industry IS NULL OR industry <> 'Mining')
+),
+kept_bars AS (
+  SELECT ticker, date, open, high, low, close, volume FROM current_bars
+  WHERE ticker IN (SELECT ticker FROM universe)
+    AND ticker IN (SELECT ticker FROM current_bars GROUP BY ticker HAVING count(volume) > 0)
+)""",
+    momentum_ctes("kept_bars"),
+) + f"\nSELECT {HISTORY_COLS} FROM mo_signals"

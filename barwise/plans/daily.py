@@ -99,7 +99,11 @@ def distinct_tickers(alerts: DataFrame) -> DataFrame:
 
 
 def replay_windows(
-    bars: DataFrame, run_dates: DataFrame, days: int = LOOKBACK_DAYS
+    bars: DataFrame,
+    run_dates: DataFrame,
+    days: int = LOOKBACK_DAYS,
+    changes: DataFrame | None = None,
+    new_dates: DataFrame | None = None,
 ) -> DataFrame:
     """Each bar once for every run date whose lookback window holds it, as column ``as_of``.
 
@@ -108,6 +112,10 @@ def replay_windows(
     listed in ``run_dates`` (a calendar-bounded table, broadcast after a
     size check), so the work is linear in the output.
 
+    With ``changes`` (ticker, first, last) only the run dates a change can
+    affect are kept: first .. last + ``days`` of the changed ticker, plus
+    every run date in ``new_dates`` for all tickers.
+
     Bars are clustered by ticker before they are expanded: the windows keyed
     by (ticker, as_of) are satisfied by that clustering, so the expanded
     rows, a year's worth per bar, never go through a shuffle. The partition
@@ -117,8 +125,21 @@ def replay_windows(
     """
     parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clustered = bars.repartition(parts, "ticker")
+    if changes is not None:
+        clustered = clustered.join(small_side(changes.select("ticker", "first", "last")), "ticker", "left")
     expanded = clustered.withColumn("as_of", F.explode(F.sequence(F.col("date"), F.date_add("date", days))))
-    return expanded.join(small_side(run_dates.select("as_of")), "as_of", "left_semi")
+    expanded = expanded.join(small_side(run_dates.select("as_of")), "as_of", "left_semi")
+    if changes is None:
+        return expanded
+    affected = F.col("as_of").between(F.col("first"), F.date_add("last", days))
+    if new_dates is not None:
+        flagged = small_side(new_dates.select("as_of").withColumn("__new", F.lit(True)))
+        expanded = expanded.join(flagged, "as_of", "left")
+        affected = affected | F.col("__new").isNotNull()
+        expanded = expanded.withColumn("__keep", F.coalesce(affected, F.lit(False))).drop("__new")
+    else:
+        expanded = expanded.withColumn("__keep", F.coalesce(affected, F.lit(False)))
+    return expanded.filter(F.col("__keep")).drop("__keep", "first", "last")
 
 
 def alert_backfill(
@@ -127,15 +148,18 @@ def alert_backfill(
     run_dates: DataFrame,
     excluded: str | None = EXCLUDED_INDUSTRY,
     days: int = LOOKBACK_DAYS,
+    changes: DataFrame | None = None,
+    new_dates: DataFrame | None = None,
     **thresholds,
 ) -> DataFrame:
     """The daily alert list of every run date in ``run_dates``, each over its own lookback window.
 
-    Series are keyed by (ticker, as_of): one shuffle, then the same window
-    chain as the daily screen runs per series.
+    Series are keyed by (ticker, as_of) and run the same window chain as the
+    daily screen. ``changes`` and ``new_dates`` restrict the replay to the
+    run dates that a batch of changed bars can affect (see ``replay_windows``).
     """
     universe = restrict_to_symbols(bars, universe_symbols(listings, excluded))
-    series = replay_windows(universe, run_dates, days)
+    series = replay_windows(universe, run_dates, days, changes, new_dates)
     history = indicator_history(series, key=["ticker", "as_of"])
     latest = latest_bar(history, key=["ticker", "as_of"])
     screened = latest.filter(F.coalesce(screen_condition(**thresholds), F.lit(False)))
@@ -144,3 +168,17 @@ def alert_backfill(
         "as_of", "ticker", "company_name", "industry", "date", "close", "rsi",
         F.col("macd_diff_signal").alias("macd"), "daily_mean_volume", F.col("action_signal").alias("action"),
     )
+
+
+def replayed_pairs(
+    bars: DataFrame,
+    listings: DataFrame,
+    run_dates: DataFrame,
+    excluded: str | None = EXCLUDED_INDUSTRY,
+    days: int = LOOKBACK_DAYS,
+    changes: DataFrame | None = None,
+    new_dates: DataFrame | None = None,
+) -> DataFrame:
+    """The (ticker, as_of) series a replay evaluates, alerting or not."""
+    universe = restrict_to_symbols(bars, universe_symbols(listings, excluded))
+    return replay_windows(universe, run_dates, days, changes, new_dates).select("ticker", "as_of").distinct()
