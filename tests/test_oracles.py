@@ -68,7 +68,8 @@ ODD_CHECKS = [
 
 
 def test_every_statement_has_a_job():
-    assert set(oracle_queries()) - {"alert_digest"} <= set(JOBS)
+    # Streams are compared in test_streaming.py; the digest holds nested records.
+    assert set(oracle_queries()) - {"alert_digest", "stream_bar_upsert", "stream_signal_history"} <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
