@@ -500,3 +500,102 @@ kept_bars AS (
 )""",
     momentum_ctes("kept_bars"),
 ) + f"\nSELECT {HISTORY_COLS} FROM mo_signals"
+
+# --- landed price sources -------------------------------------------------------
+
+# A literal NaN is not JSON to DuckDB; it reads as null, which is what a NaN price becomes.
+PAYLOAD_PARTS = (
+    """
+payload_text AS (
+  SELECT *, replace(payload, 'NaN', 'null') AS j FROM price_payloads
+),
+payload_arrays AS (
+  SELECT payload_id, symbol, status, fetched_at,
+         CASE WHEN json_valid(j) AND json_type(j) = 'ARRAY'
+              THEN from_json(j, '[{"date":"VARCHAR","open":"DOUBLE","high":"DOUBLE","low":"DOUBLE","close":"DOUBLE","volume":"BIGINT"}]')
+         END AS recs
+  FROM payload_text
+),
+payload_records AS (
+  SELECT payload_id, symbol, status, fetched_at,
+         CAST(generate_subscripts(recs, 1) - 1 AS INTEGER) AS position, unnest(recs) AS r
+  FROM payload_arrays WHERE status = 200 AND recs IS NOT NULL
+),
+parsed_records AS (
+  SELECT payload_id, symbol, fetched_at, position, r.date AS raw_date,
+         CAST(try_strptime(r.date, '%Y-%m-%dT%H:%M:%S.%gZ') AS DATE) AS date,
+         r.open AS open, r.high AS high, r.low AS low, r.close AS close, r.volume AS volume
+  FROM payload_records
+),
+verdicts AS (
+  SELECT a.payload_id, a.symbol, a.status, a.fetched_at,
+         CAST(len(a.recs) AS BIGINT) AS records,
+         CASE WHEN a.status <> 200 THEN 'status'
+              WHEN a.recs IS NULL THEN 'unparseable'
+              WHEN len(a.recs) = 0 THEN 'empty'
+              WHEN EXISTS (SELECT 1 FROM parsed_records p WHERE p.payload_id = a.payload_id AND p.date IS NULL) THEN 'bad_date'
+         END AS reason
+  FROM payload_arrays a
+),
+json_bars AS (
+  SELECT ticker, date, open, high, low, close, volume, payload_id, fetched_at FROM (
+    SELECT p.symbol AS ticker, p.date, p.open, p.high, p.low, p.close, p.volume, p.payload_id, p.fetched_at,
+           row_number() OVER (PARTITION BY p.symbol, p.date ORDER BY p.fetched_at DESC, p.payload_id DESC, p.position DESC) AS pick
+    FROM parsed_records p JOIN verdicts v ON v.payload_id = p.payload_id AND v.reason IS NULL)
+  WHERE pick = 1
+)""",
+)
+
+PARSE_BAR_DATE_SQL = with_ctes(*PAYLOAD_PARTS) + """
+SELECT payload_id, position, raw_date, date, date IS NOT NULL AS ok FROM parsed_records"""
+
+PAYLOAD_REJECTS_SQL = with_ctes(*PAYLOAD_PARTS) + """
+SELECT payload_id, symbol, status, reason, records FROM verdicts WHERE reason IS NOT NULL"""
+
+BARS_FROM_JSON_SQL = with_ctes(*PAYLOAD_PARTS) + "\nSELECT * FROM json_bars"
+
+CSV_PARTS = (
+    """
+csv_files AS (
+  SELECT upper(regexp_replace(file_name, '\\.[cC][sS][vV]$', '')) AS ticker, file_id, modified_at,
+         string_split(content, chr(10)) AS lines
+  FROM price_files
+),
+csv_headers AS (
+  SELECT *, string_split(regexp_replace(lines[1], chr(13) || '$', ''), ',') AS header FROM csv_files
+),
+csv_lines AS (
+  SELECT ticker, file_id, modified_at, header,
+         generate_subscripts(lines, 1) AS line_number, unnest(lines) AS raw
+  FROM csv_headers
+),
+csv_fields AS (
+  SELECT ticker, file_id, modified_at, header, line_number, string_split(regexp_replace(raw, chr(13) || '$', ''), ',') AS f
+  FROM csv_lines WHERE line_number > 1 AND regexp_replace(raw, chr(13) || '$', '') <> ''
+),
+csv_values AS (
+  SELECT ticker, file_id, modified_at, line_number,
+         CAST(try_strptime(f[1], '%Y-%m-%d') AS DATE) AS date,
+         TRY_CAST(nullif(nullif(f[list_position(header, 'Open')], ''), 'null') AS DOUBLE) AS open,
+         TRY_CAST(nullif(nullif(f[list_position(header, 'High')], ''), 'null') AS DOUBLE) AS high,
+         TRY_CAST(nullif(nullif(f[list_position(header, 'Low')], ''), 'null') AS DOUBLE) AS low,
+         TRY_CAST(nullif(nullif(f[list_position(header, 'Close')], ''), 'null') AS DOUBLE) AS close,
+         TRY_CAST(nullif(nullif(f[list_position(header, 'Volume')], ''), 'null') AS BIGINT) AS volume
+  FROM csv_fields
+),
+csv_bars AS (
+  SELECT ticker, date, open, high, low, close, volume, file_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY modified_at DESC, file_id DESC, line_number DESC) AS pick
+    FROM csv_values WHERE date IS NOT NULL)
+  WHERE pick = 1
+)""",
+)
+
+READ_PRICE_CSV_SQL = with_ctes(*CSV_PARTS) + "\nSELECT * FROM csv_bars"
+
+STACK_SERIES_SQL = with_ctes(*PAYLOAD_PARTS, *CSV_PARTS) + """
+SELECT 'json' AS source, ticker, date, open, high, low, close, volume, payload_id, fetched_at, CAST(NULL AS BIGINT) AS file_id
+FROM json_bars
+UNION ALL
+SELECT 'csv', ticker, date, open, high, low, close, volume, CAST(NULL AS BIGINT), CAST(NULL AS TIMESTAMPTZ), file_id
+FROM csv_bars"""
