@@ -83,12 +83,22 @@ def with_emas(
     ignore_na: bool = True,
     key: str | Sequence[str] = "ticker",
     order: str | Sequence[str] = "date",
+    row_positions: str | None = None,
+    keep_block: str | None = None,
 ) -> DataFrame:
     """Add one adjusted exponential mean of ``source`` per entry of ``outputs`` (name -> alpha).
 
     Means over the same column share their position and, where the decays
     allow, their block layout, so several of them cost one local sort.
     The rows must be unique in ``key`` + ``order``.
+
+    ``row_positions`` names an existing 1-based row-number column along
+    ``order``. Pass it only when ``source`` has no null after its first value
+    (a mean of a mean, for example): row numbers then differ from positions
+    by a constant, which cancels in the ratio, and no window is needed to
+    number the rows again. ``keep_block`` keeps the block number of the
+    (single) group under that name: windows ordered by it and ``order``
+    reuse this mean's sort.
     """
     keys = as_list(key)
     orders = as_list(order)
@@ -96,7 +106,10 @@ def with_emas(
     has_value = x.isNotNull()
     run = Window.partitionBy(*keys).orderBy(*orders).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pos_name = f"__pos_{source}"
-    position = F.count(x).over(run) if ignore_na else F.row_number().over(run)
+    if row_positions is not None:
+        position = F.col(row_positions)
+    else:
+        position = F.count(x).over(run) if ignore_na else F.row_number().over(run)
     out = df.withColumn(pos_name, position)
 
     for name in [n for n, a in outputs.items() if a >= 1.0]:
@@ -138,7 +151,7 @@ def with_emas(
             value = F.when(has_value, num / den)
             out = out.withColumn(name, F.last(value, ignorenulls=True).over(carry)).drop(num_name, den_name)
         out = out.drop(f"__end_{group[0]}")
-        out = out.drop(blk_name)
+        out = out.withColumnRenamed(blk_name, keep_block) if keep_block else out.drop(blk_name)
     return out.drop(pos_name)
 
 

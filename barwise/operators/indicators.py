@@ -26,19 +26,28 @@ def with_macd(
     signal: int = 9,
     key: str | Sequence[str] = "ticker",
     order: str = "date",
+    keep_block: str | None = None,
 ) -> DataFrame:
     """Add ``macd`` (fast minus slow mean), ``signal_line`` and ``macd_diff_signal``.
 
     Means are adjusted exponential means by span with nulls not ageing the
     weights. There is no warm-up: on the first priced bar all three are 0.
+    The MACD line has no null after its first value, so the signal line is
+    positioned by row number, taken in the same pass as the price positions.
     """
+    keys = as_list(key)
+    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    out = df.withColumn("__macd_row", rn)
     out = with_emas(
-        df, price, {"__ema_fast": alpha_from(span=fast), "__ema_slow": alpha_from(span=slow)},
-        ignore_na=True, key=key, order=order,
+        out, price, {"__ema_fast": alpha_from(span=fast), "__ema_slow": alpha_from(span=slow)},
+        ignore_na=True, key=keys, order=order,
     )
     out = out.withColumn("macd", F.col("__ema_fast") - F.col("__ema_slow")).drop("__ema_fast", "__ema_slow")
-    out = with_emas(out, "macd", {"signal_line": alpha_from(span=signal)}, ignore_na=True, key=key, order=order)
-    return out.withColumn("macd_diff_signal", F.col("macd") - F.col("signal_line"))
+    out = with_emas(
+        out, "macd", {"signal_line": alpha_from(span=signal)}, ignore_na=True, key=keys, order=order,
+        row_positions="__macd_row", keep_block=keep_block,
+    )
+    return out.withColumn("macd_diff_signal", F.col("macd") - F.col("signal_line")).drop("__macd_row")
 
 
 def with_rsi(
@@ -66,10 +75,10 @@ def with_rsi(
 
 
 def with_histogram_delta(
-    df: DataFrame, hist: str = "macd_diff_signal", key: str | Sequence[str] = "ticker", order: str = "date"
+    df: DataFrame, hist: str = "macd_diff_signal", key: str | Sequence[str] = "ticker", order: str | Sequence[str] = "date"
 ) -> DataFrame:
     """Add ``delta``: the histogram minus that of the ticker's previous bar."""
-    w = Window.partitionBy(*as_list(key)).orderBy(order)
+    w = Window.partitionBy(*as_list(key)).orderBy(*as_list(order))
     return df.withColumn("delta", F.col(hist) - F.lag(hist).over(w))
 
 
@@ -103,10 +112,16 @@ def with_mean_volume(df: DataFrame, volume: str = "volume", key: str | Sequence[
 
 
 def with_momentum(df: DataFrame, price: str = "close", key: str | Sequence[str] = "ticker", order: str = "date") -> DataFrame:
-    """MACD, RSI, histogram change, minimum flag and action signal in one chain."""
-    out = with_macd(df, price, key=key, order=order)
-    out = with_rsi(out, price, key=key, order=order)
-    out = with_histogram_delta(out, key=key, order=order)
+    """MACD, RSI, histogram change, minimum flag and action signal in one chain.
+
+    Ordered so that the chain needs three local sorts per partition: RSI
+    with the price positions, the price means, and the signal line with the
+    histogram change (ordered by the signal line's block, then date, which
+    is the date order).
+    """
+    out = with_rsi(df, price, key=key, order=order)
+    out = with_macd(out, price, key=key, order=order, keep_block="__signal_block")
+    out = with_histogram_delta(out, key=key, order=["__signal_block", order]).drop("__signal_block")
     out = with_global_min_flag(out, key=key)
     return with_action_signal(out)
 
