@@ -10,6 +10,7 @@ latest date in the delivery feed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from barwise.operators.bars import (
     with_rolling_mean,
 )
 from barwise.operators.indicators import (
+    money_flow_column,
     with_chaikin,
     with_global_min_flag,
     with_histogram_delta,
@@ -40,6 +42,8 @@ from barwise.sources import history as history_io
 from barwise.sources import payloads as payload_io
 from barwise.sources import price_csv
 from barwise.sources.tables import read_table
+from barwise.streaming import feed as feed_streams
+from barwise.streaming import signals
 
 # ---------------------------------------------------------------------------
 # Inputs
@@ -143,8 +147,6 @@ def action_signal_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def money_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from barwise.operators.indicators import money_flow_column
-
     return current_bars(spark, data_dir).select("ticker", "date", money_flow_column().alias("money_flow"))
 
 
@@ -336,13 +338,11 @@ def delivery_day_job(
     return reports.delivery_days(calendar, skip_days)
 
 
-def alert_digest_job(
-    spark: SparkSession, data_dir: str, as_of=None, skip_days: Iterable[int] = (), out_dir: str | None = None
-) -> DataFrame:
+def alert_digest_job(spark: SparkSession, data_dir: str, as_of=None, skip_days: Iterable[int] = ()) -> DataFrame:
+    """The delivery record of the run date's alerts; no row on a skipped weekday."""
     day = run_date(spark, data_dir, as_of)
     alerts, _, _ = _alerts(spark, data_dir, day)
-    digest = reports.alert_digest(alerts, day, skip_days)
-    return digest
+    return reports.alert_digest(alerts, day, skip_days)
 
 
 def _write_reports(alerted: DataFrame, day: dt.date, root: str) -> DataFrame:
@@ -524,8 +524,6 @@ def _stream_paths(spark: SparkSession, name: str, data_dir: str, out_dir: str |
     together: the same output resumes where it stopped, a new output starts
     from the beginning of the feed.
     """
-    import hashlib
-
     source_tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     root = out_dir or output_path(spark, f"{name}/{source_tag}")
     tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{root}".encode()).hexdigest()[:16]
@@ -537,8 +535,6 @@ def stream_bar_upsert_job(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume the delivery feed as a stream into the current-bar table; return the table."""
-    from barwise.streaming import feed as feed_streams
-
     root, checkpoint = _stream_paths(spark, "stream_bar_upsert", data_dir, out_dir)
     updates = feed_streams.current_bar_updates(
         feed_streams.feed_stream(spark, data_dir, file_pattern, max_files_per_trigger)
@@ -553,9 +549,6 @@ def stream_signal_history_job(
     max_files_per_trigger: int | None = None, listings_dir: str | None = None,
 ) -> DataFrame:
     """Keep the whole-series signal history of the universe current from the feed stream."""
-    from barwise.streaming import feed as feed_streams
-    from barwise.streaming import signals
-
     root, checkpoint = _stream_paths(spark, "stream_signal_history", data_dir, out_dir)
     updates = feed_streams.current_bar_updates(
         feed_streams.feed_stream(spark, data_dir, file_pattern, max_files_per_trigger)
@@ -571,9 +564,6 @@ def stream_alert_events_job(
     max_files_per_trigger: int | None = None, listings_dir: str | None = None,
 ) -> DataFrame:
     """Emit and revise each run date's alerts as the feed stream delivers bars."""
-    from barwise.streaming import feed as feed_streams
-    from barwise.streaming import signals
-
     root, checkpoint = _stream_paths(spark, "stream_alert_events", data_dir, out_dir)
     updates = feed_streams.current_bar_updates(
         feed_streams.feed_stream(spark, data_dir, file_pattern, max_files_per_trigger)

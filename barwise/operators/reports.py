@@ -64,13 +64,6 @@ def delivery_days(calendar: DataFrame, skip_days: Iterable[int] = ()) -> DataFra
     return calendar.select("run_date", weekday.cast("int").alias("weekday"), deliver.alias("deliver"))
 
 
-def calendar_days(first: dt.date, last: dt.date, spark_frame: DataFrame) -> DataFrame:
-    """Every calendar date from ``first`` to ``last`` as ``run_date`` (bounded by the calendar)."""
-    return spark_frame.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date")
-    )
-
-
 def alert_digest(alerts: DataFrame, run_date: dt.date, skip_days: Iterable[int] = ()) -> DataFrame:
     """One record for the run date: title, ordered alerts and report names; none on a skipped weekday.
 
