@@ -208,13 +208,25 @@ def _history(spark, data_dir, as_of=None) -> DataFrame:
     return _history_and_rejects(spark, data_dir, run_date(spark, data_dir, as_of))[0]
 
 
+def _stored_history(spark: SparkSession, data_dir: str, day: dt.date, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the run date's window bars, then its signal history and quarantine report from them.
+
+    The window (one year of universe bars) is merged from the feed once;
+    the history and the report both read the stored window, and the
+    returned history is the stored table.
+    """
+    window, symbols = daily.window_bars(current_bars(spark, data_dir), listings(spark, data_dir), day)
+    stored_window = _written(window, _day_dir(f"{root}/window_bars", "as_of", day))
+    history, rejects = daily.history_from_window(stored_window, symbols)
+    _overwrite_parquet(rejects, _day_dir(f"{root}/quarantine", "as_of", day))
+    return _written(history, _day_dir(f"{root}/history", "as_of", day)), rejects
+
+
 def signal_history_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Write the run date's signal history and quarantine report; return the history."""
     day = run_date(spark, data_dir, as_of)
-    history, rejects = _history_and_rejects(spark, data_dir, day)
-    root = _out(spark, "signal_history", out_dir)
-    _overwrite_parquet(rejects, _day_dir(f"{root}/quarantine", "as_of", day))
-    return _written(history, _day_dir(f"{root}/history", "as_of", day))
+    history, _ = _stored_history(spark, data_dir, day, _out(spark, "signal_history", out_dir))
+    return history
 
 
 def mean_volume_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -249,10 +261,9 @@ def _alerts(spark, data_dir, day) -> tuple[DataFrame, DataFrame, DataFrame]:
 def daily_alerts_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """The alert list; overwrites the history export of alerted tickers and reports rejected tickers."""
     day = run_date(spark, data_dir, as_of)
-    alerts, history, rejects = _alerts(spark, data_dir, day)
     root = _out(spark, "daily", out_dir)
-    stored = _written(alerts, _day_dir(f"{root}/alerts", "run_date", day))
-    _overwrite_parquet(rejects, _day_dir(f"{root}/quarantine", "run_date", day))
+    history, _ = _stored_history(spark, data_dir, day, root)
+    stored = _written(daily.daily_alerts(history, listings(spark, data_dir)), _day_dir(f"{root}/alerts", "run_date", day))
     history_io.write_history(daily.alerted_history(history, stored), f"{root}/history_export")
     return stored.orderBy(*screen.ALERT_ORDER)
 
@@ -376,9 +387,7 @@ def daily_run_job(
     """
     day = run_date(spark, data_dir, as_of)
     root = _out(spark, "daily_run", out_dir)
-    history, rejects = _history_and_rejects(spark, data_dir, day)
-    _overwrite_parquet(rejects, _day_dir(f"{root}/quarantine", "run_date", day))
-    stored_history = _written(history, _day_dir(f"{root}/signal_history", "run_date", day))
+    stored_history, _ = _stored_history(spark, data_dir, day, root)
     lists = listings(spark, data_dir)
     alerts = _written(daily.daily_alerts(stored_history, lists), _day_dir(f"{root}/alerts", "run_date", day))
     alerted = daily.alerted_history(stored_history, alerts)

@@ -75,6 +75,11 @@ def signal_history(
     in the window.
     """
     window, symbols = window_bars(bars, listings, as_of, excluded, days)
+    return history_from_window(window, symbols)
+
+
+def history_from_window(window: DataFrame, symbols: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Signal history and rejected tickers from the universe bars of one lookback window."""
     return indicator_history(window), quarantine_tickers(window, symbols)
 
 
