@@ -87,3 +87,26 @@ def stack_series(json_bars: DataFrame, csv_bars: DataFrame) -> DataFrame:
     return stacked.select(
         "source", "ticker", "date", "open", "high", "low", "close", "volume", "payload_id", "fetched_at", "file_id"
     )
+
+
+
+def landed_files(spark, path: str) -> DataFrame:
+    """CSV exports in a folder as landed rows: one row per file with its whole text.
+
+    Spark's CSV source maps every file by the header of the first one; a
+    file whose columns come in another order would be misread, so each file
+    is read whole and parsed by its own header. ``file_id`` is a hash of the
+    file path and only breaks ties between files of equal modification time.
+    """
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("content"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+
+
+def read_price_csv_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Bars and rejected lines from a folder of CSV exports; returns (bars, rejects)."""
+    files = landed_files(spark, path)
+    return read_price_csv(files), csv_rejects(files)

@@ -99,3 +99,25 @@ def test_history_round_trip(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
     text = spark.read.text(path).collect()
     assert any(r["value"].startswith("ticker,date,close") for r in text)
+
+
+def test_csv_files_read_by_header_name(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # Made-up exports: CRLF ends, a repeated line, a null line, a bad date, columns in another order.
+    (folder / "abc.csv").write_bytes(
+        b"Date,Open,High,Low,Close,Adj Close,Volume\r\n"
+        b"2025-01-02,1,2,0.5,1.5,1.4,100\r\n"
+        b"2025-01-02,1,2,0.5,1.5,1.4,100\r\n"
+        b"2025-01-03,null,null,null,null,null,null\r\n"
+        b"01/07/2025,1,2,0.5,1.8,1.7,5\r\n"
+    )
+    (folder / "xyz.csv").write_bytes(b"Date,Volume,Close,Open,High,Low,Adj Close\n2025-01-02,7,3.5,3,4,2,3.4\n")
+    bars, rejects = price_csv.read_price_csv_files(spark, str(folder))
+    got = {(r["ticker"], r["date"]): (r["close"], r["volume"]) for r in bars.collect()}
+    assert got == {
+        ("ABC", dt.date(2025, 1, 2)): (1.5, 100),
+        ("ABC", dt.date(2025, 1, 3)): (None, None),
+        ("XYZ", dt.date(2025, 1, 2)): (3.5, 7),
+    }
+    assert [(r["ticker"], r["line_number"]) for r in rejects.collect()] == [("ABC", 5)]
