@@ -29,8 +29,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/") if configured else output_path(spark, "_checkpoints")
 
 
-def local_session(app: str = "barwise", cores: str = "*", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A local session with the settings the jobs expect: UTC, AQE on, UI off."""
+def local_session(
+    app: str = "barwise", cores: str = "*", shuffle_partitions: int = 8, conf: dict[str, str] | None = None
+) -> SparkSession:
+    """A local session with the settings the jobs expect: UTC, AQE on, UI off; ``conf`` adds settings."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -40,6 +42,6 @@ def local_session(app: str = "barwise", cores: str = "*", shuffle_partitions: in
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
     )
-    for k, v in conf.items():
-        builder = builder.config(k.replace("__", "."), v)
+    for k, v in (conf or {}).items():
+        builder = builder.config(k, v)
     return builder.getOrCreate()
