@@ -113,9 +113,10 @@ def replay_windows(
     """Each bar once for every run date whose lookback window holds it, as column ``as_of``.
 
     A bar dated d belongs to the windows of run dates d .. d + ``days``. The
-    bar is expanded over that calendar range and kept for the run dates
-    listed in ``run_dates`` (a calendar-bounded table, broadcast after a
-    size check), so the work is linear in the output.
+    map from a bar date to those run dates is built from the run-date table
+    alone (its size is bounded by the calendar: run dates times window
+    days), checked for size and broadcast, so each bar meets exactly its
+    run dates in one equi-join and the work is linear in the output.
 
     With ``changes`` (ticker, first, last) only the run dates a change can
     affect are kept: first .. last + ``days`` of the changed ticker, plus
@@ -132,8 +133,10 @@ def replay_windows(
     clustered = bars.repartition(parts, "ticker")
     if changes is not None:
         clustered = clustered.join(small_side(changes.select("ticker", "first", "last")), "ticker", "left")
-    expanded = clustered.withColumn("as_of", F.explode(F.sequence(F.col("date"), F.date_add("date", days))))
-    expanded = expanded.join(small_side(run_dates.select("as_of")), "as_of", "left_semi")
+    window_days = run_dates.select(
+        "as_of", F.explode(F.sequence(F.date_sub("as_of", days), F.col("as_of"))).alias("date")
+    )
+    expanded = clustered.join(small_side(window_days), "date")
     if changes is None:
         return expanded
     affected = F.col("as_of").between(F.col("first"), F.date_add("last", days))
