@@ -58,12 +58,18 @@ JOBS = {
     "universe_filter": jobs.universe_filter_job,
     "universe_validation": jobs.universe_validation_job,
     "write_history": jobs.write_history_job,
+    "parse_bar_date": jobs.parse_bar_date_job,
+    "payload_rejects": jobs.payload_rejects_job,
+    "bars_from_json": jobs.bars_from_json_job,
+    "read_price_csv": jobs.read_price_csv_job,
+    "stack_series": jobs.stack_series_job,
 }
 
 # Queries also checked on the folder with nulls, repeated rows and repeated keys.
 ODD_CHECKS = [
     "merge_bar_deliveries", "feed_quality_report", "universe_validation", "signal_history", "daily_alerts",
     "quarantine_tickers", "macd", "rsi", "chaikin_oscillator", "decision_features", "q_values",
+    "bars_from_json", "payload_rejects", "read_price_csv",
 ]
 
 
