@@ -599,3 +599,27 @@ FROM json_bars
 UNION ALL
 SELECT 'csv', ticker, date, open, high, low, close, volume, CAST(NULL AS BIGINT), CAST(NULL AS TIMESTAMPTZ), file_id
 FROM csv_bars"""
+
+# Chart data of the most recently delivered ticker over its lookback window.
+CHART_ON_DEMAND_SQL = with_ctes(
+    CURRENT_BARS,
+    f"""
+chosen AS (
+  SELECT ticker FROM bar_feed ORDER BY fetched_at DESC, ticker DESC LIMIT 1
+),
+window_bars AS (
+  SELECT ticker, date, open, high, low, close, volume FROM current_bars
+  WHERE ticker = (SELECT ticker FROM chosen)
+    AND date BETWEEN {LATEST_FEED_DATE} - INTERVAL 365 DAY AND {LATEST_FEED_DATE}
+)""",
+    momentum_ctes("window_bars"),
+    """
+ticked AS (
+  SELECT *, (row_number() OVER (PARTITION BY ticker ORDER BY date) - 1) % 20 = 0 AS tick FROM mo_signals
+)""",
+) + """
+SELECT ticker, date, 'price_rsi' AS panel, 'close' AS series, close AS value, tick FROM ticked
+UNION ALL SELECT ticker, date, 'price_rsi', 'rsi', rsi, tick FROM ticked
+UNION ALL SELECT ticker, date, 'price_macd', 'close', close, tick FROM ticked
+UNION ALL SELECT ticker, date, 'price_macd', 'macd', macd, tick FROM ticked
+UNION ALL SELECT ticker, date, 'price_macd', 'signal_line', signal_line, tick FROM ticked"""
