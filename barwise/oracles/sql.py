@@ -527,7 +527,7 @@ parsed_records AS (
          r.open AS open, r.high AS high, r.low AS low, r.close AS close, r.volume AS volume
   FROM payload_records
 ),
-verdicts AS (
+payload_checks AS (
   SELECT a.payload_id, a.symbol, a.status, a.fetched_at,
          CAST(len(a.recs) AS BIGINT) AS records,
          CASE WHEN a.status <> 200 THEN 'status'
@@ -541,7 +541,7 @@ json_bars AS (
   SELECT ticker, date, open, high, low, close, volume, payload_id, fetched_at FROM (
     SELECT p.symbol AS ticker, p.date, p.open, p.high, p.low, p.close, p.volume, p.payload_id, p.fetched_at,
            row_number() OVER (PARTITION BY p.symbol, p.date ORDER BY p.fetched_at DESC, p.payload_id DESC, p.position DESC) AS pick
-    FROM parsed_records p JOIN verdicts v ON v.payload_id = p.payload_id AND v.reason IS NULL)
+    FROM parsed_records p JOIN payload_checks v ON v.payload_id = p.payload_id AND v.reason IS NULL)
   WHERE pick = 1
 )""",
 )
@@ -550,7 +550,7 @@ PARSE_BAR_DATE_SQL = with_ctes(*PAYLOAD_PARTS) + """
 SELECT payload_id, position, raw_date, date, date IS NOT NULL AS ok FROM parsed_records"""
 
 PAYLOAD_REJECTS_SQL = with_ctes(*PAYLOAD_PARTS) + """
-SELECT payload_id, symbol, status, reason, records FROM verdicts WHERE reason IS NOT NULL"""
+SELECT payload_id, symbol, status, reason, records FROM payload_checks WHERE reason IS NOT NULL"""
 
 BARS_FROM_JSON_SQL = with_ctes(*PAYLOAD_PARTS) + "\nSELECT * FROM json_bars"
 
