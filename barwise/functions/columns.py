@@ -22,3 +22,16 @@ def day_text(c: str | Column) -> Column:
 def as_list(cols: str | Sequence[str]) -> list[str]:
     """Column names as a list; a single name becomes a one-element list."""
     return [cols] if isinstance(cols, str) else list(cols)
+
+
+def time_then_id_key(ts: str, ident: str) -> Column:
+    """One sortable key ordered like (timestamp, id), for max_by over a latest-wins pick.
+
+    The timestamp in microseconds times 10^20 plus the id shifted to be
+    non-negative fits a decimal(38, 0). A scalar key keeps aggregation
+    buffers fixed-width, so the pick runs as a hash aggregate combined
+    map-side instead of sorting its input first.
+    """
+    micros = F.unix_micros(ts).cast("decimal(38,0)")
+    shifted = F.col(ident).cast("decimal(38,0)") + F.lit(str(2**63)).cast("decimal(38,0)")
+    return (micros * F.lit(str(10**20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import as_list, nan_to_null
+from barwise.functions.columns import as_list, nan_to_null, time_then_id_key
 from barwise.schemas import BAR_COLUMNS, CURRENT_BAR_COLUMNS
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
@@ -43,16 +43,8 @@ def merge_bar_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def delivery_order():
-    """One sortable key ordered like (fetched_at, row_id).
-
-    ``fetched_at`` in microseconds times 10^20 plus ``row_id`` shifted to be
-    non-negative fits a decimal(38, 0). A scalar key keeps the aggregation
-    buffers fixed-width, so the merge runs as a hash aggregate combined
-    map-side instead of sorting the whole feed first.
-    """
-    micros = F.unix_micros("fetched_at").cast("decimal(38,0)")
-    shifted_id = F.col("row_id").cast("decimal(38,0)") + F.lit(str(2**63)).cast("decimal(38,0)")
-    return (micros * F.lit(str(10**20)).cast("decimal(38,0)") + shifted_id).cast("decimal(38,0)")
+    """Key ordered like (fetched_at, row_id): the latest delivery has the greatest key."""
+    return time_then_id_key("fetched_at", "row_id")
 
 
 def latest_date(df: DataFrame, column: str = "date") -> dt.date | None:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwise.functions.columns import time_then_id_key
 from barwise.functions.joins import small_side
 
 
 def current_events(calendar: DataFrame) -> DataFrame:
     """Per (ticker, fiscal_period) the latest revision (latest ``updated_at``, then larger ``event_id``)."""
-    value = F.struct("event_id", "announce_date", "timing", "updated_at")
-    latest = calendar.groupBy("ticker", "fiscal_period").agg(
-        F.max_by(value, F.struct("updated_at", "event_id")).alias("e")
-    )
-    return latest.select("ticker", "fiscal_period", "e.event_id", "e.announce_date", "e.timing", "e.updated_at")
+    keyed = calendar.withColumn("__order", time_then_id_key("updated_at", "event_id"))
+    cols = ["event_id", "announce_date", "timing", "updated_at"]
+    latest = keyed.groupBy("ticker", "fiscal_period").agg(*[F.max_by(c, "__order").alias(c) for c in cols])
+    return latest.select("ticker", "fiscal_period", *cols)
 
 
 def normalized_ticker(c):
