@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm import byte_bpe, token_files, units
+from barwise.llm import byte_bpe, simhash, token_files, units, warc
 from barwise.llm.runtime import scratch_path, stored, table, tokenizer_file
 
 
@@ -35,3 +35,16 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     before = sizes.select("file", F.coalesce(F.sum("ids_in_file").over(earlier), F.lit(0)).alias("before"))
     located = found.join(F.broadcast(before), "file")
     return located.select("doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document: four-word shingles, at most four bits apart."""
+    found = simhash.near_duplicates(table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page and list the records that the archives hold."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

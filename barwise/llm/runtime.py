@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.session import checkpoint_root
@@ -43,3 +45,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, or in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def arrow_batches(rows: Iterable[tuple], schema: pa.Schema, most_rows: int = 5000, most_bytes: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+    """Rows as record batches of bounded length and, counting binary and text values, bounded size."""
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += sum(len(v) for v in row if isinstance(v, (bytes, str)))
+        if len(waiting) >= most_rows or size >= most_bytes:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*waiting), schema.types)], schema=schema)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*waiting), schema.types)], schema=schema)
