@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm import byte_bpe, simhash, token_files, units, warc
+from barwise.llm import byte_bpe, secrets, simhash, token_files, units, warc
 from barwise.llm.runtime import scratch_path, stored, table, tokenizer_file
 
 
@@ -48,3 +48,16 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     warc.write_archives(table(spark, data_dir, "pages"), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the base kinds, a digest of their spans, and all spans."""
+    found = table(spark, data_dir, "documents").select("doc_id", secrets.secret_spans("text").alias("found"))
+    base = ("assign", "access", "hex")
+    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+    of_base = _span_list(F.filter("found", lambda s: s["kind"].isin(*base)))
+    return found.select("doc_id", *counts, F.sha2(of_base, 256).alias("base_sha256"), _span_list(F.col("found")).alias("spans"))
