@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm import byte_bpe, secrets, simhash, token_files, units, warc
+from barwise.llm import byte_bpe, embedding_dedup, nearest, secrets, simhash, token_files, units, warc
 from barwise.llm.runtime import scratch_path, stored, table, tokenizer_file
 
 
@@ -61,3 +61,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
     of_base = _span_list(F.filter("found", lambda s: s["kind"].isin(*base)))
     return found.select("doc_id", *counts, F.sha2(of_base, 256).alias("base_sha256"), _span_list(F.col("found")).alias("spans"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and components of all embeddings, within their labels, at a cosine of 0.98."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"), least_cosine=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors.filter("vec_id % 50 = 0"), vectors, k=5)
