@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm import byte_bpe, embedding_dedup, nearest, secrets, simhash, token_files, units, warc
+from barwise.llm import byte_bpe, embedding_dedup, nearest, packing, secrets, simhash, token_files, units, warc
 from barwise.llm.runtime import scratch_path, stored, table, tokenizer_file
 
 
@@ -72,3 +72,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = table(spark, data_dir, "embeddings")
     return nearest.nearest_neighbours(vectors.filter("vec_id % 50 = 0"), vectors, k=5)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens: the place of every piece."""
+    ids = units.file_token_ids("text", tokenizer_file("byte_bpe_50k.json"), last_id=0)
+    documents = table(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
+    pieces = documents.select("doc_id", F.explode(packing.cut("ids", 2048)).alias("p"))
+    pieces = pieces.select("doc_id", "p.piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32"))
+    return packing.pack(pieces, capacity=2048)
