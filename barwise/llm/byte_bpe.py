@@ -22,10 +22,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barwise.llm.units import remembering
-
-# Split pattern published with the rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from barwise.llm.units import SPLIT_PATTERN, remembering
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

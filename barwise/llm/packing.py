@@ -90,8 +90,10 @@ def evolve(lengths: np.ndarray, capacity: int, packings: list[np.ndarray], gener
         if fitness(lengths, packings[0])[0] == fewest_sequences(lengths, capacity):
             return packings[:1]
         a, b = rng.choice(len(packings), 2, replace=False)
-        packings.append(crossover(lengths, capacity, packings[a], packings[b], rng))
-        packings = sorted(packings, key=lambda p: fitness(lengths, p))[:POPULATION]
+        child = crossover(lengths, capacity, packings[a], packings[b], rng)
+        # Packings that are as good are mostly the same; keeping one keeps the island varied.
+        if fitness(lengths, child) not in {fitness(lengths, p) for p in packings}:
+            packings = sorted([*packings, child], key=lambda p: fitness(lengths, p))[:POPULATION]
     return packings
 
 

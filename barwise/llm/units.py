@@ -9,20 +9,25 @@ kept and only new words are encoded.
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Unicode white space as the split patterns of byte-level tokenizers see it.
-WHITE_SPACE = "\t-\r \x85\xa0  -     　"
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNIT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
+# Split pattern published with the files of ranks.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 KEPT_UNITS = 1 << 18
 # Longer words rarely come again and would fill the memory.
 LONGEST_KEPT = 200
@@ -41,16 +46,38 @@ def remembering(encode: Callable[[str], bytes], kept: int = KEPT_UNITS) -> Calla
     return encode_text
 
 
+def _file_ranks(path: str) -> dict[bytes, int] | None:
+    """Token bytes to id of a byte-level BPE file, or None if its merges don't go in the order of the ids."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
+    plain = content["normalizer"] is None and content["pre_tokenizer"] == {
+        "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    if not plain or any(vocabulary["".join(pair)] != 256 + i for i, pair in enumerate(merges)):
+        return None
+    # Such files write visible Latin-1 bytes as themselves and the others as characters from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {token["content"] for token in content["added_tokens"]}
+    return {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+
+
 @lru_cache(maxsize=2)
 def file_encoder(path: str) -> Callable[[str], bytes]:
-    """Text encoder of a byte-level ``tokenizer.json`` file; strings of special tokens are ordinary text."""
+    """Text encoder of a ``tokenizer.json`` file; strings of special tokens are ordinary text.
+
+    A byte-level file whose merges go in the order of its ids means the same
+    to both tokenizer libraries, and the one that reads ranks is several times
+    faster. Other files go to the library they are made for.
+    """
+    ranks = _file_ranks(path)
+    if ranks:
+        encode = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return lambda text: array("I", encode(text)).tobytes()
     tokenizer = Tokenizer.from_file(path)
-    split, model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
-
-    def encode_unit(unit: str) -> bytes:
-        return array("I", [token.id for piece, _ in split(unit) for token in model.tokenize(piece)]).tobytes()
-
-    return remembering(encode_unit)
+    tokenizer.encode_special_tokens = True
+    return lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def file_token_ids(text: str | Column, path: str, last_id: int | None = None) -> Column:
