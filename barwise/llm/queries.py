@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm import byte_bpe, embedding_dedup, nearest, packing, secrets, simhash, token_files, units, warc
+from barwise.llm import byte_bpe, embedding_dedup, line_quality, nearest, packing, secrets, simhash, token_files, units, warc
 from barwise.llm.runtime import scratch_path, stored, table, tokenizer_file
 
 
@@ -81,3 +81,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = documents.select("doc_id", F.explode(packing.cut("ids", 2048)).alias("p"))
     pieces = pieces.select("doc_id", "p.piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32"))
     return packing.pack(pieces, capacity=2048)
+
+
+def _fold(column: str = "doc_id") -> Column:
+    return F.crc32(F.col(column).cast("string")) % 5
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    documents = table(spark, data_dir, "documents")
+    field = line_quality.train(documents, table(spark, data_dir, "labels").filter(_fold() != 0))
+    score = documents.select("doc_id", (_fold() == 0).alias("held_out"), line_quality.quality("text", field).alias("score"))
+    return score.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

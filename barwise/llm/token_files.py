@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.huffman import Codebook, code_lengths
@@ -38,20 +38,38 @@ _HEADER = struct.Struct("<4sQQI")  # magic, file number, number of symbols, leng
 _BLOCK = struct.Struct("<4sQQQQ")  # magic, documents, ids, stretches, length of the bit stream
 
 
+def _narrow(packed: bytes | None) -> bytes:
+    """Packed ids in two bytes each if they fit, after a byte that says how many; halves what is moved and stored."""
+    ids = np.frombuffer(packed or b"", "<u4")
+    return b"\4" + ids.tobytes() if ids.max(initial=0) >> 16 else b"\2" + ids.astype("<u2").tobytes()
+
+
+def _wide(narrow: bytes) -> np.ndarray:
+    return np.frombuffer(narrow, f"<u{narrow[0]}", offset=1)
+
+
+def _narrow_ids(ids: str) -> Column:
+    @F.arrow_udf("binary")
+    def narrow(column: pa.Array) -> pa.Array:
+        return pa.array([_narrow(p) for p in column.to_pylist()], pa.binary())
+
+    return narrow(ids)
+
+
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        for packed in batch.column(0).to_pylist():
-            more = np.bincount(np.frombuffer(packed or b"", "<u4"), minlength=len(counts))
+        for narrow in batch.column(0).to_pylist():
+            more = np.bincount(_wide(narrow), minlength=len(counts))
             more[: len(counts)] += counts
             counts = more
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
 
-def token_counts(documents: DataFrame, ids: str = "ids") -> np.ndarray:
+def _token_counts(rows: DataFrame) -> np.ndarray:
     """How often each id occurs in all documents, by id; as long as the vocabulary."""
-    partial = documents.select(ids).mapInArrow(_count_ids, "id long, n long")
+    partial = rows.select("ids").mapInArrow(_count_ids, "id long, n long")
     rows = partial.groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
     counts[rows["id"]] = rows["n"]
@@ -63,13 +81,13 @@ def _header(number: int, lengths: np.ndarray) -> bytes:
     return _HEADER.pack(b"TIDS", number, len(lengths), len(code)) + code
 
 
-def _block(book: Codebook, doc_ids: list[int | None], packed: list[bytes]) -> bytes:
-    ids = np.frombuffer(b"".join(packed), "<u4")
+def _block(book: Codebook, doc_ids: list[int | None], packed: list[np.ndarray]) -> bytes:
+    ids = np.concatenate(packed)
     bits, stretches = book.pack(ids)
     parts = [
         np.array([d is not None for d in doc_ids], np.uint8),
         np.array([d or 0 for d in doc_ids], "<i8"),
-        np.array([len(p) // 4 for p in packed], "<u8"),
+        np.array([len(p) for p in packed], "<u8"),
         stretches.astype("<u2"),
     ]
     head = _BLOCK.pack(b"BLCK", len(doc_ids), len(ids), len(stretches), len(bits))
@@ -80,8 +98,8 @@ def write_token_files(
     documents: DataFrame, path: str, doc_id: str = "doc_id", ids: str = "ids", ids_per_file: int = IDS_PER_FILE
 ) -> None:
     """Write the packed uint32 ``ids`` of all documents to a new folder of token files."""
-    rows = stored(documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(ids).alias("ids")), "token-ids")
-    counts = token_counts(rows)
+    rows = stored(documents.select(F.col(doc_id).cast("long").alias("doc_id"), _narrow_ids(ids).alias("ids")), "token-ids")
+    counts = _token_counts(rows)
     lengths = code_lengths(counts, LONGEST_CODE)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,13 +107,13 @@ def write_token_files(
         head = _header(TaskContext.get().partitionId(), lengths)
         yield pa.RecordBatch.from_arrays([pa.array([head], pa.binary())], ["block"])
         names: list[int | None] = []
-        packed: list[bytes] = []
+        packed: list[np.ndarray] = []
         size = 0
         for batch in batches:
             for name, p in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 names.append(name)
-                packed.append(p or b"")
-                size += len(packed[-1]) // 4
+                packed.append(_wide(p))
+                size += len(packed[-1])
                 if size >= IDS_PER_BLOCK:
                     yield pa.RecordBatch.from_arrays([pa.array([_block(book, names, packed)], pa.binary())], ["block"])
                     names, packed, size = [], [], 0
