@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm import byte_bpe, embedding_dedup, line_quality, nearest, packing, secrets, simhash, token_files, units, warc
+from barwise.llm import byte_bpe, embedding_dedup, katz, line_quality, nearest, packing, secrets, simhash, token_files, units, warc
 from barwise.llm.runtime import scratch_path, stored, table, tokenizer_file
 
 
@@ -93,3 +93,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     field = line_quality.train(documents, table(spark, data_dir, "labels").filter(_fold() != 0))
     score = documents.select("doc_id", (_fold() == 0).alias("held_out"), line_quality.quality("text", field).alias("score"))
     return score.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from four fifths of them."""
+    fold = _fold()
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", (fold != 1).alias("training"))
+    scores = katz.score_documents(documents, training="training")
+    return scores.select("doc_id", (fold == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
