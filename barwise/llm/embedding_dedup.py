@@ -91,7 +91,8 @@ def near_duplicate_vectors(
 
     n = distinct.count()
     levels = max(0, min(math.ceil(math.log2(max(n, 1) / LEAF_ROWS)), int(math.log2(SAMPLE_ROWS / 16))))
-    sample = distinct.orderBy(F.xxhash64("node")).select("vector").limit(SAMPLE_ROWS).toArrow().column(0).combine_chunks()
+    share = F.pmod(F.xxhash64("node"), F.lit(n // SAMPLE_ROWS + 1)) == 0
+    sample = distinct.filter(share).select("vector").limit(SAMPLE_ROWS).toArrow().column(0).combine_chunks()
     trees = [grow_tree(directions(matrix(sample)), levels, seed) for seed in range(TREES)] if n else []
 
     @by_group

@@ -3,7 +3,7 @@
 Each file is a ``.warc.zst``: a skippable frame with the dictionary, then one
 compressed frame per WARC record, so that any record can be read alone. The
 dictionary is trained on archived records: at most ``SAMPLE_RECORDS`` pages,
-chosen by a hash of their id and cut after ``SAMPLE_BYTES``.
+picked by a hash of their id and cut after ``SAMPLE_BYTES``.
 
 Pages with equal content are archived once. The page with the largest id is
 written as a response and the others as revisits of it, which hold the HTTP
@@ -33,7 +33,7 @@ from barwise.llm.runtime import arrow_batches, stored
 SAMPLE_RECORDS = 2000
 SAMPLE_BYTES = 8192
 DICTIONARY_BYTES = 1 << 16
-CONTENT_PER_FILE = 1 << 26
+BYTES_PER_FILE = 1 << 25
 _DICTIONARY_FRAME = b"\x5d\x2a\x4d\x18"
 _EMPTY_FRAME = "\x50\x2a\x4d\x18\0\0\0\0"
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -55,18 +55,19 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int | None, url: str | None, html: str | None, response_id: int | None, date: str) -> bytes:
-    """A page's WARC record: a revisit of ``response_id`` if that is given, else a response."""
-    payload = (html or "").encode()
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    fields = {"WARC-Type": "response" if response_id is None else "revisit", "WARC-Record-ID": _record_id(page_id), "WARC-Date": date}
+def warc_record(page_id: int | None, url: str | None, digest: str, payload_bytes: int, date: str,
+                payload: bytes | None = None, response_id: int | None = None) -> bytes:
+    """A page's WARC record: a response with its ``payload``, or without one a revisit of ``response_id``."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
+    kind = "revisit" if payload is None else "response"
+    fields = {"WARC-Type": kind, "WARC-Record-ID": _record_id(page_id), "WARC-Date": date}
     if url is not None:
         fields["WARC-Target-URI"] = re.sub(r"[\0-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url)
-    if response_id is not None:
+    if payload is None:
         fields |= {"WARC-Profile": _IDENTICAL, "WARC-Refers-To": _record_id(response_id)}
-    block = http + payload if response_id is None else http
+    block = http + (payload or b"")
     fields |= {
-        "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http;msgtype=response",
         "Content-Length": str(len(block)),
     }
@@ -74,12 +75,17 @@ def warc_record(page_id: int | None, url: str | None, html: str | None, response
     return head.encode() + block + b"\r\n\r\n"
 
 
+def response_record(page_id: int | None, url: str | None, html: str, date: str) -> bytes:
+    payload = html.encode()
+    return warc_record(page_id, url, payload_digest(payload), len(payload), date, payload)
+
+
 def train_dictionary(records: list[bytes]) -> bytes:
     """A Zstandard dictionary, or plain content of some records where they are too few or too alike to train one."""
     try:
         return zstd.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except (zstd.ZstdError, ValueError):
-        return b"".join(records)[-DICTIONARY_BYTES:] or warc_record(0, "http://", "", None, "")
+        return b"".join(records)[-DICTIONARY_BYTES:] or response_record(0, "http://", "", "")
 
 
 def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
@@ -90,30 +96,47 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     are never revisits. A row that repeats the id and content of a response is
     a response too, and so is a page without an id if no equal page has one.
     """
-    spark = pages.sparkSession
-    named = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
-                         F.coalesce(html, F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
-    owners = stored(named.groupBy("digest").agg(F.max("page_id").alias("owner")), "archived-contents")
-    revisits = (F.octet_length("html") >= revisit_from) & ~F.col("page_id").eqNullSafe(F.col("owner"))
-    records = named.join(owners, "digest").select("page_id", "url", "html", F.when(revisits, F.col("owner")).alias("response_id"))
+    named = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"))
     written_at = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    share = F.pmod(F.xxhash64("page_id"), F.lit(named.count() // SAMPLE_RECORDS + 1)) == 0
+    some = named.filter(share).select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES)).limit(SAMPLE_RECORDS)
+    dictionary = train_dictionary([response_record(*row, written_at) for row in some.collect()])
 
-    some = named.orderBy(F.xxhash64("page_id")).select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES)).limit(SAMPLE_RECORDS)
-    dictionary = train_dictionary([warc_record(*row, None, written_at) for row in some.collect()])
+    def compressor() -> zstd.ZstdCompressor:
+        return zstd.ZstdCompressor(level=3, dict_data=zstd.ZstdCompressionDict(dictionary), write_checksum=True)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstd.ZstdCompressor(level=3, dict_data=zstd.ZstdCompressionDict(dictionary), write_checksum=True)
+        """Every page as a response, compressed before anything is moved."""
+        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("digest", pa.string()), ("payload_bytes", pa.int64()), ("frame", pa.binary())])
+        shrink = compressor().compress
+
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for name, link, text in zip(*(column.to_pylist() for column in batch.columns)):
+                    payload = text.encode()
+                    digest = payload_digest(payload)
+                    yield name, link, digest, len(payload), shrink(warc_record(name, link, digest, len(payload), written_at, payload))
+
+        yield from arrow_batches(rows(), schema)
+
+    def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shrink = compressor().compress
 
         def frames() -> Iterator[tuple[bytes]]:
             yield (_DICTIONARY_FRAME + len(dictionary).to_bytes(4, "little") + dictionary,)
             for batch in batches:
-                for row in zip(*(column.to_pylist() for column in batch.columns)):
-                    yield (compressor.compress(warc_record(*row, written_at)),)
+                for name, link, digest, size, frame, response in zip(*(column.to_pylist() for column in batch.columns)):
+                    yield (frame or shrink(warc_record(name, link, digest, size, written_at, response_id=response)),)
 
         yield from arrow_batches(frames(), pa.schema([("frame", pa.binary())]))
 
-    content = named.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    frames = records.repartition(max(1, -(-content // CONTENT_PER_FILE))).mapInArrow(compress, "frame binary")
+    pages = stored(named.mapInArrow(compress, "page_id long, url string, digest string, payload_bytes long, frame binary"), "compressed-pages")
+    owners = stored(pages.groupBy("digest").agg(F.max("page_id").alias("owner")), "archived-contents")
+    revisit = (F.col("payload_bytes") >= revisit_from) & ~F.col("page_id").eqNullSafe(F.col("owner"))
+    records = pages.join(owners, "digest").select(
+        "page_id", "url", "digest", "payload_bytes", F.when(~revisit, F.col("frame")).alias("frame"), F.col("owner").alias("response_id"))
+    size = pages.agg(F.sum(F.octet_length("frame"))).first()[0] or 0
+    frames = records.repartition(size // BYTES_PER_FILE + 1).mapInArrow(archive, "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", _EMPTY_FRAME).text(path)
 
 
