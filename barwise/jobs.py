@@ -41,7 +41,7 @@ from barwise.session import checkpoint_root, output_path
 from barwise.sources import history as history_io
 from barwise.sources import payloads as payload_io
 from barwise.sources import price_csv
-from barwise.sources.tables import read_table
+from barwise.sources.tables import read_table, table_path
 from barwise.streaming import feed as feed_streams
 from barwise.streaming import signals
 
@@ -368,8 +368,9 @@ def ticker_reports_job(spark: SparkSession, data_dir: str, as_of=None, out_dir:
     day = run_date(spark, data_dir, as_of)
     alerts, history, _ = _alerts(spark, data_dir, day)
     root = _out(spark, "ticker_reports", out_dir)
-    _write_reports(daily.alerted_history(history, alerts), day, root)
-    stored = spark.read.parquet(_day_dir(root, "run_date", day))
+    rows = _write_reports(daily.alerted_history(history, alerts), day, root)
+    # The schema is given: a day without alerts has no files to infer it from, and tickers may look like numbers.
+    stored = spark.read.schema(rows.drop("run_date").schema).parquet(_day_dir(root, "run_date", day))
     return stored.select(
         F.lit(day).alias("run_date"), "ticker", "date", "panel", "series", "value", "tick", "report_name"
     )
@@ -394,7 +395,9 @@ def daily_run_job(
     history_io.write_history(alerted, f"{root}/history_export")
     _write_reports(alerted, day, f"{root}/ticker_reports")
     digest_dir = _day_dir(f"{root}/alert_digest", "run_date", day)
-    if day.weekday() not in set(int(d) for d in skip_days):
+    skipped = day.weekday() in set(int(d) for d in skip_days)
+    # A skipped day has no digest; one that an earlier run left is replaced by an empty table.
+    if not skipped or feed_streams.read_table_or_none(spark, digest_dir) is not None:
         reports.alert_digest(alerts, day, skip_days).drop("run_date").write.mode("overwrite").parquet(digest_dir)
     return alerts.select(*ALERT_COLUMNS).orderBy(*screen.ALERT_ORDER)
 
@@ -540,13 +543,13 @@ def _stream_paths(spark: SparkSession, name: str, data_dir: str, out_dir: str |
 
 
 def stream_bar_upsert_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_pattern: str = "bar_feed.parquet",
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume the delivery feed as a stream into the current-bar table; return the table."""
     root, checkpoint = _stream_paths(spark, "stream_bar_upsert", data_dir, out_dir)
     updates = feed_streams.current_bar_updates(
-        feed_streams.feed_stream(spark, data_dir, file_pattern, max_files_per_trigger)
+        feed_streams.feed_stream(spark, table_path(data_dir, "bar_feed"), max_files_per_trigger)
     )
     sink = feed_streams.bar_upsert_sink(f"{root}/bars", f"{root}/staging")
     feed_streams.run_stream(updates, sink, checkpoint)
@@ -554,13 +557,13 @@ def stream_bar_upsert_job(
 
 
 def stream_signal_history_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_pattern: str = "bar_feed.parquet",
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
     max_files_per_trigger: int | None = None, listings_dir: str | None = None,
 ) -> DataFrame:
     """Keep the whole-series signal history of the universe current from the feed stream."""
     root, checkpoint = _stream_paths(spark, "stream_signal_history", data_dir, out_dir)
     updates = feed_streams.current_bar_updates(
-        feed_streams.feed_stream(spark, data_dir, file_pattern, max_files_per_trigger)
+        feed_streams.feed_stream(spark, table_path(data_dir, "bar_feed"), max_files_per_trigger)
     )
     lists = listings(spark, listings_dir or data_dir)
     sink = signals.signal_history_sink(lists, f"{root}/bars", f"{root}/history", f"{root}/staging")
@@ -569,13 +572,13 @@ def stream_signal_history_job(
 
 
 def stream_alert_events_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_pattern: str = "bar_feed.parquet",
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
     max_files_per_trigger: int | None = None, listings_dir: str | None = None,
 ) -> DataFrame:
     """Emit and revise each run date's alerts as the feed stream delivers bars."""
     root, checkpoint = _stream_paths(spark, "stream_alert_events", data_dir, out_dir)
     updates = feed_streams.current_bar_updates(
-        feed_streams.feed_stream(spark, data_dir, file_pattern, max_files_per_trigger)
+        feed_streams.feed_stream(spark, table_path(data_dir, "bar_feed"), max_files_per_trigger)
     )
     lists = listings(spark, listings_dir or data_dir)
     sink = signals.alert_events_sink(lists, f"{root}/bars", f"{root}/alerts", f"{root}/staging")

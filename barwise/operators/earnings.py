@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import time_then_id_key
-from barwise.functions.joins import small_side
 
 
 def current_events(calendar: DataFrame) -> DataFrame:
@@ -32,5 +31,5 @@ def suppress_announcement_days(alerts: DataFrame, calendar: DataFrame) -> DataFr
     ).distinct()
     keyed = alerts.withColumn("__key", normalized_ticker(F.col("ticker")))
     cond = (F.col("__key") == F.col("__event_key")) & (F.col("date") == F.col("__day"))
-    kept = keyed.join(small_side(events), cond, "left_anti")
+    kept = keyed.join(events, cond, "left_anti")
     return kept.drop("__key")

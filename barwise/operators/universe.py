@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.joins import small_side
 from barwise.schemas import BAR_COLUMNS
 
 EXCLUDED_INDUSTRY = "Mining"
@@ -34,7 +33,7 @@ def restrict_to_symbols(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     A semi join: listing fields are not attached and repeated symbols do
     not fan out. The symbol list is broadcast when its size allows.
     """
-    return bars.join(small_side(symbols), "ticker", "left_semi")
+    return bars.join(symbols, "ticker", "left_semi")
 
 
 def universe_bars(bars: DataFrame, listings: DataFrame, excluded: str | None = EXCLUDED_INDUSTRY) -> DataFrame:
@@ -66,7 +65,7 @@ def enrich_company(df: DataFrame, listings: DataFrame) -> DataFrame:
     the listing ticker (``A-B`` against ``A.B``) keeps its row with nulls.
     """
     companies = listings.select("ticker", "company_name", "industry")
-    return df.join(small_side(companies), "ticker", "left")
+    return df.join(companies, "ticker", "left")
 
 
 def universe_validation(listings: DataFrame, feed: DataFrame, excluded: str | None = EXCLUDED_INDUSTRY) -> DataFrame:

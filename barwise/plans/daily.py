@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import as_list
-from barwise.functions.joins import small_side
 from barwise.operators.bars import lookback
 from barwise.operators.indicators import with_mean_volume, with_momentum
 from barwise.operators.screen import ALERT_ORDER, latest_bar, screen_condition, to_alert_rows
@@ -132,16 +131,17 @@ def replay_windows(
     parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clustered = bars.repartition(parts, "ticker")
     if changes is not None:
-        clustered = clustered.join(small_side(changes.select("ticker", "first", "last")), "ticker", "left")
+        clustered = clustered.join(changes.select("ticker", "first", "last"), "ticker", "left")
     window_days = run_dates.select(
         "as_of", F.explode(F.sequence(F.date_sub("as_of", days), F.col("as_of"))).alias("date")
     )
-    expanded = clustered.join(small_side(window_days), "date")
+    # Run dates times days of a lookback: bounded by the calendar, not by the feed.
+    expanded = clustered.join(F.broadcast(window_days), "date")
     if changes is None:
         return expanded
     affected = F.col("as_of").between(F.col("first"), F.date_add("last", days))
     if new_dates is not None:
-        flagged = small_side(new_dates.select("as_of").withColumn("__new", F.lit(True)))
+        flagged = F.broadcast(new_dates.select("as_of").withColumn("__new", F.lit(True)))
         expanded = expanded.join(flagged, "as_of", "left")
         affected = affected | F.col("__new").isNotNull()
         expanded = expanded.withColumn("__keep", F.coalesce(affected, F.lit(False))).drop("__new")

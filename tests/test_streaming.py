@@ -31,8 +31,9 @@ def split_feed(tmp_path):
     source = f"{data_root()}/sf0.001"
     staging = tmp_path / "all"
     files = _split_feed(source, str(staging))
-    feed_dir = tmp_path / "feed"
-    feed_dir.mkdir()
+    # The feed table as a folder of part files.
+    feed_dir = tmp_path / "feed" / "bar_feed.parquet"
+    feed_dir.mkdir(parents=True)
     for p in files[:2]:
         shutil.copy(p, feed_dir)
     return source, files, feed_dir, tmp_path
@@ -48,29 +49,29 @@ def _finish(files, feed_dir):
 def test_bar_upsert_restart_and_replay(spark, split_feed):
     source, files, feed_dir, tmp = split_feed
     out = str(tmp / "bars_out")
-    run = dict(out_dir=out, file_pattern=None, max_files_per_trigger=1)
-    first = jobs.stream_bar_upsert_job(spark, str(feed_dir), **run).count()
+    run = dict(out_dir=out, max_files_per_trigger=1)
+    first = jobs.stream_bar_upsert_job(spark, str(feed_dir.parent), **run).count()
     assert first > 0
     _finish(files, feed_dir)
-    final = jobs.stream_bar_upsert_job(spark, str(feed_dir), **run)
+    final = jobs.stream_bar_upsert_job(spark, str(feed_dir.parent), **run)
     assert_same_rows(final, duck_connection(source), oracle_queries()["merge_bar_deliveries"])
 
 
 def test_signal_history_stream(spark, split_feed):
     source, files, feed_dir, tmp = split_feed
-    run = dict(out_dir=str(tmp / "history_out"), file_pattern=None, max_files_per_trigger=2, listings_dir=source)
-    jobs.stream_signal_history_job(spark, str(feed_dir), **run)
+    run = dict(out_dir=str(tmp / "history_out"), max_files_per_trigger=2, listings_dir=source)
+    jobs.stream_signal_history_job(spark, str(feed_dir.parent), **run)
     _finish(files, feed_dir)
-    final = jobs.stream_signal_history_job(spark, str(feed_dir), **run)
+    final = jobs.stream_signal_history_job(spark, str(feed_dir.parent), **run)
     assert_same_rows(final, duck_connection(source), oracle_queries()["stream_signal_history"])
 
 
 def test_alert_event_stream_equals_backfill(spark, split_feed):
     source, files, feed_dir, tmp = split_feed
-    run = dict(out_dir=str(tmp / "alerts_out"), file_pattern=None, max_files_per_trigger=2, listings_dir=source)
-    jobs.stream_alert_events_job(spark, str(feed_dir), **run)
+    run = dict(out_dir=str(tmp / "alerts_out"), max_files_per_trigger=2, listings_dir=source)
+    jobs.stream_alert_events_job(spark, str(feed_dir.parent), **run)
     _finish(files, feed_dir)
-    final = jobs.stream_alert_events_job(spark, str(feed_dir), **run)
+    final = jobs.stream_alert_events_job(spark, str(feed_dir.parent), **run)
     first = jobs.feed(spark, source).agg({"date": "min"}).first()[0]
     expected = jobs.alert_backfill_job(spark, source, start=first)
     key = ["as_of", "ticker", "company_name", "industry"]
