@@ -37,7 +37,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     ready(spark)
     found = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
     kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    docs = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    # Where no id comes twice, which the narrow table tells, texts need not move again.
+    repeated = not found.groupBy("doc_id").count().filter("count > 1").isEmpty()
+    return docs.dropDuplicates(["doc_id", "text"]) if repeated else docs
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
