@@ -16,13 +16,14 @@ from __future__ import annotations
 import base64
 from array import array
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barwise.llm.units import SPLIT_PATTERN, remembering
+from barwise.llm.units import KEPT_UNITS, LONGEST_KEPT, SPLIT_PATTERN, remembering
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,43 +40,46 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(piece)
     leaves = 1 << max(1, (n - 1).bit_length())
     nothing = 1 << 62
-    tree = [nothing] * (2 * leaves)
+    rank_of = ranks.get
+    level = [nothing] * leaves
     for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
+        rank = rank_of(piece[i : i + 2])
         if rank is not None:
-            tree[leaves + i] = rank * leaves + i
-    for node in range(leaves - 1, 0, -1):
-        a, b = tree[2 * node], tree[2 * node + 1]
-        tree[node] = a if a < b else b
+            level[i] = rank * leaves + i
+    levels = [level]
+    while len(level) > 1:
+        level = list(map(min, level[::2], level[1::2]))
+        levels.append(level)
+    # Node k has the children 2k and 2k + 1; the root is node 1.
+    tree = [nothing, *chain.from_iterable(reversed(levels))]
     # The token at i spans piece[i:after[i]]; before[i] is where its left neighbour begins.
     after = list(range(1, n + 2))
     before = list(range(-1, n))
-
-    def put(position: int, end: int) -> None:
-        """Rank of the pair piece[position:end]; none when it is no token or ends past the piece."""
-        rank = ranks.get(piece[position:end]) if 0 <= end <= n else None
-        node = leaves + position
-        tree[node] = nothing if rank is None else rank * leaves + position
-        node >>= 1
-        while node:
-            a, b = tree[2 * node], tree[2 * node + 1]
-            least = a if a < b else b
-            if tree[node] == least:
-                break
-            tree[node] = least
-            node >>= 1
-
     while tree[1] != nothing:
         i = tree[1] % leaves
         gone = after[i]
         end = after[gone]
         after[i] = end
-        if end <= n:
+        left = before[i]
+        rank = None
+        if end < n:
             before[end] = i
-        put(gone, -1)
-        put(i, after[end] if end < n else -1)
-        if before[i] >= 0:
-            put(before[i], end)
+            rank = rank_of(piece[i : after[end]])
+        changed = [(gone, nothing), (i, nothing if rank is None else rank * leaves + i)]
+        if left >= 0:
+            rank = rank_of(piece[left:end])
+            changed.append((left, nothing if rank is None else rank * leaves + left))
+        for position, key in changed:
+            node = leaves + position
+            tree[node] = key
+            while node > 1:
+                beside = tree[node ^ 1]
+                if beside < key:
+                    key = beside
+                node >>= 1
+                if tree[node] == key:
+                    break
+                tree[node] = key
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : after[i]]])
@@ -86,13 +90,16 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 @lru_cache(maxsize=2)
 def text_encoder(path: str, pattern: str = SPLIT_PATTERN):
     """Encoder of whole texts to packed little-endian uint32 ids; kept by each Python worker."""
-    ranks, pieces = read_ranks(path), regex.compile(pattern)
+    ranks, pieces = read_ranks(path), regex.compile(pattern).findall
+
+    def encode_piece(piece: str) -> bytes:
+        return array("I", merge_piece(piece.encode(), ranks)).tobytes()
+
+    # New words often are known ones with another mark at their end.
+    known = lru_cache(maxsize=KEPT_UNITS)(encode_piece)
 
     def encode_unit(unit: str) -> bytes:
-        ids = array("I")
-        for piece in pieces.findall(unit):
-            ids.extend(merge_piece(piece.encode(), ranks))
-        return ids.tobytes()
+        return b"".join(map(known if len(unit) <= LONGEST_KEPT else encode_piece, pieces(unit)))
 
     return remembering(encode_unit)
 

@@ -58,9 +58,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of the base kinds, a digest of their spans, and all spans."""
     found = table(spark, data_dir, "documents").select("doc_id", secrets.secret_spans("text").alias("found"))
     base = ("assign", "access", "hex")
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     of_base = _span_list(F.filter("found", lambda s: s["kind"].isin(*base)))
-    return found.select("doc_id", *counts, F.sha2(of_base, 256).alias("base_sha256"), _span_list(F.col("found")).alias("spans"))
+    return found.select("doc_id", *map(count, base), F.sha2(of_base, 256).alias("base_sha256"), _span_list(F.col("found")).alias("spans"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ _UNIT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # Split pattern published with the files of ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_UNITS = 1 << 18
+KEPT_UNITS = 1 << 19
 # Longer words rarely come again and would fill the memory.
 LONGEST_KEPT = 200
 
