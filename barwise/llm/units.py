@@ -1,10 +1,10 @@
-"""Tokenize long texts through a bounded memory of their words.
+"""Words of a text and the ids that tokenizer files give it.
 
 Byte-level BPE splits a text into pieces before it merges bytes, and a piece
 never continues from a visible character into white space. A text can hence
 be cut before each run of white space, and every part (a word with the white
-space before it) encoded by itself. Most words come again, so their ids are
-kept and only new words are encoded.
+space before it) encoded by itself. Most words come again, so an encoder that
+remembers their ids has only new ones to work on.
 """
 
 from __future__ import annotations
@@ -23,27 +23,15 @@ from tokenizers import Tokenizer
 
 # Unicode white space as the split patterns of byte-level tokenizers see it.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNIT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 # Split pattern published with the files of ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_UNITS = 1 << 19
-# Longer words rarely come again and would fill the memory.
-LONGEST_KEPT = 200
 
-
-def remembering(encode: Callable[[str], bytes], kept: int = KEPT_UNITS) -> Callable[[str], bytes]:
-    """An encoder of whole texts from an encoder of words; both return packed little-endian uint32 ids."""
-    known = lru_cache(maxsize=kept)(encode)
-
-    def encode_text(text: str) -> bytes:
-        units = _UNIT.findall(text)
-        if units and max(map(len, units)) > LONGEST_KEPT:
-            return b"".join([known(u) if len(u) <= LONGEST_KEPT else encode(u) for u in units])
-        return b"".join(map(known, units))
-
-    return encode_text
+def words(text: str) -> list[str]:
+    """``text`` cut before each run of white space; the ids of the parts, joined, are those of the text."""
+    return _WORD.findall(text)
 
 
 def _file_ranks(path: str) -> dict[bytes, int] | None:

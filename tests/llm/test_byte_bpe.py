@@ -48,4 +48,15 @@ def test_empty_table(spark, ranks_path):
 @settings(max_examples=150, deadline=None)
 @given(st.text(alphabet=st.sampled_from("abeinrst  \n\t'!.09é漢\xa0\x1c"), max_size=60))
 def test_any_text_encodes_like_the_library(ranks_path, library, text):
-    assert list(array("I", byte_bpe.text_encoder(ranks_path)(text))) == library.encode_ordinary(text)
+    [ids] = byte_bpe.texts_encoder(ranks_path)([text])
+    assert list(array("I", ids)) == library.encode_ordinary(text)
+
+
+def test_memory_that_fills_up_changes_no_ids(ranks_path, library, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 20)
+    monkeypatch.setattr(byte_bpe, "TEXT_AT_ONCE", 10)
+    monkeypatch.setattr(byte_bpe, "BYTES_AT_ONCE", 128)
+    byte_bpe.texts_encoder.cache_clear()
+    texts = [t or "" for t in ODD_TEXTS] * 2 + ["xqzvk " * 40, "q" * 127, "zq" * 64, "zq" * 65]
+    found = [list(array("I", ids)) for ids in byte_bpe.texts_encoder(ranks_path)(texts)]
+    assert found == [library.encode_ordinary(t) for t in texts]
