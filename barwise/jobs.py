@@ -551,7 +551,7 @@ def stream_bar_upsert_job(
     updates = feed_streams.current_bar_updates(
         feed_streams.feed_stream(spark, table_path(data_dir, "bar_feed"), max_files_per_trigger)
     )
-    sink = feed_streams.bar_upsert_sink(f"{root}/bars", f"{root}/staging")
+    sink = feed_streams.bar_upsert_sink(f"{root}/bars")
     feed_streams.run_stream(updates, sink, checkpoint)
     return feed_streams.read_current_bars(spark, f"{root}/bars")
 
@@ -568,7 +568,7 @@ def stream_signal_history_job(
     lists = listings(spark, listings_dir or data_dir)
     sink = signals.signal_history_sink(lists, f"{root}/bars", f"{root}/history", f"{root}/staging")
     feed_streams.run_stream(updates, sink, checkpoint)
-    return spark.read.parquet(f"{root}/history").select(*HISTORY_COLUMNS)
+    return feed_streams.current_rows(spark, f"{root}/history", signals.HISTORY_KEY).select(*HISTORY_COLUMNS)
 
 
 def stream_alert_events_job(
@@ -583,4 +583,5 @@ def stream_alert_events_job(
     lists = listings(spark, listings_dir or data_dir)
     sink = signals.alert_events_sink(lists, f"{root}/bars", f"{root}/alerts", f"{root}/staging")
     feed_streams.run_stream(updates, sink, checkpoint)
-    return spark.read.parquet(f"{root}/alerts").select("as_of", *ALERT_COLUMNS).orderBy("as_of", *screen.ALERT_ORDER)
+    alerts = feed_streams.current_rows(spark, f"{root}/alerts", signals.ALERT_KEY)
+    return alerts.select("as_of", *ALERT_COLUMNS).orderBy("as_of", *screen.ALERT_ORDER)

@@ -9,6 +9,7 @@ import pytest
 
 from barwise import jobs
 from barwise.oracles import oracle_queries
+from barwise.streaming import feed, signals
 from tests.compare import assert_same_rows, duck_connection
 from tests.conftest import data_root
 
@@ -79,3 +80,44 @@ def test_alert_event_stream_equals_backfill(spark, split_feed):
     want = sorted(tuple(r) for r in expected.orderBy(*key).collect())
     assert len(got) == len(want) and got == want
     assert all(isinstance(r[0], dt.date) for r in got)
+
+
+def test_snapshots_withdrawals_and_repeated_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "SNAPSHOT_EVERY", 2)
+    table = str(tmp_path / "table")
+
+    def write(batch_id, rows, replaced):
+        schema = "ticker string, as_of int, value int"
+        gone = spark.createDataFrame(replaced, "ticker string, as_of int")
+        feed.write_batch(spark.createDataFrame(rows, schema), batch_id, table, signals.ALERT_KEY, replaced=gone)
+        found = feed.current_rows(spark, table, signals.ALERT_KEY).select("ticker", "as_of", "value")
+        return sorted(map(tuple, found.collect()), key=str)
+
+    assert write(0, [("A", 1, 1), ("A", 1, 2), (None, 1, 3)], [("A", 1)]) == [("A", 1, 1), ("A", 1, 2), (None, 1, 3)]
+    for _ in range(2):
+        assert write(1, [("B", 1, 4)], [("A", 1), ("B", 1)]) == [("B", 1, 4), (None, 1, 3)]
+    for _ in range(2):
+        assert write(2, [(None, 1, 5)], [("C", 1)]) == [("B", 1, 4), (None, 1, 5)]
+    assert write(3, [], [("B", 1)]) == [(None, 1, 5)]
+
+
+def test_an_alert_batch_that_failed_between_its_tables_is_repeated(spark, split_feed, monkeypatch):
+    source, files, feed_dir, tmp = split_feed
+    run = dict(out_dir=str(tmp / "retried"), max_files_per_trigger=1, listings_dir=source)
+    write, failed = signals.write_batch, []
+
+    def fail_once(rows, batch_id, table, *args, **kwargs):
+        if batch_id == 1 and table.endswith("/alerts") and not failed:
+            failed.append(table)
+            raise OSError("made-up failure between the two tables")
+        write(rows, batch_id, table, *args, **kwargs)
+
+    monkeypatch.setattr(signals, "write_batch", fail_once)
+    with pytest.raises(Exception, match="made-up failure"):
+        jobs.stream_alert_events_job(spark, str(feed_dir.parent), **run)
+    final = jobs.stream_alert_events_job(spark, str(feed_dir.parent), **run)
+    first = jobs.feed(spark, str(feed_dir.parent)).agg({"date": "min"}).first()[0]
+    bars = jobs.current_bars(spark, str(feed_dir.parent))
+    dates = bars.selectExpr("date as as_of").filter(bars.date >= first).distinct()
+    expected = jobs.daily.alert_backfill(bars, jobs.listings(spark, source), dates).select(*final.columns)
+    assert failed and sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
