@@ -67,8 +67,13 @@ def run_date(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = N
     return daily.to_date(as_of) or latest_date(feed(spark, data_dir))
 
 
-def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir or output_path(spark, name)
+def _source_tag(data_dir: str) -> str:
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _out(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> str:
+    """The given output folder, or one of the job's own for each input folder."""
+    return out_dir or output_path(spark, f"{name}/{_source_tag(data_dir)}")
 
 
 def _overwrite_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
@@ -96,7 +101,7 @@ def _day_dir(root: str, column: str, day: dt.date) -> str:
 def merge_bar_deliveries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current bars as a table keyed by ticker and date and return it."""
     bars = current_bars(spark, data_dir)
-    return _written(bars.repartition("ticker").sortWithinPartitions("ticker", "date"), _out(spark, "current_bars", out_dir))
+    return _written(bars.repartition("ticker").sortWithinPartitions("ticker", "date"), _out(spark, data_dir, "current_bars", out_dir))
 
 
 def lookback_job(spark: SparkSession, data_dir: str, as_of=None, days: int = daily.LOOKBACK_DAYS) -> DataFrame:
@@ -167,7 +172,7 @@ def screen_all_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quality_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     report = quality.feed_quality_report(feed(spark, data_dir))
-    return _written(report, _out(spark, "feed_quality_report", out_dir))
+    return _written(report, _out(spark, data_dir, "feed_quality_report", out_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -225,7 +230,7 @@ def _stored_history(spark: SparkSession, data_dir: str, day: dt.date, root: str)
 def signal_history_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Write the run date's signal history and quarantine report; return the history."""
     day = run_date(spark, data_dir, as_of)
-    history, _ = _stored_history(spark, data_dir, day, _out(spark, "signal_history", out_dir))
+    history, _ = _stored_history(spark, data_dir, day, _out(spark, data_dir, "signal_history", out_dir))
     return history
 
 
@@ -261,7 +266,7 @@ def _alerts(spark, data_dir, day) -> tuple[DataFrame, DataFrame, DataFrame]:
 def daily_alerts_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """The alert list; overwrites the history export of alerted tickers and reports rejected tickers."""
     day = run_date(spark, data_dir, as_of)
-    root = _out(spark, "daily", out_dir)
+    root = _out(spark, data_dir, "daily", out_dir)
     history, _ = _stored_history(spark, data_dir, day, root)
     stored = _written(daily.daily_alerts(history, listings(spark, data_dir)), _day_dir(f"{root}/alerts", "run_date", day))
     history_io.write_history(daily.alerted_history(history, stored), f"{root}/history_export")
@@ -286,7 +291,7 @@ def distinct_tickers_job(spark: SparkSession, data_dir: str, as_of=None) -> Data
 def write_history_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Overwrite the history export with the alerted tickers' history; return the rows written."""
     alerts, history, _ = _alerts(spark, data_dir, run_date(spark, data_dir, as_of))
-    path = _out(spark, "history_export", out_dir)
+    path = _out(spark, data_dir, "history_export", out_dir)
     rows = daily.alerted_history(history, alerts)
     history_io.write_history(rows, path)
     return history_io.read_history(spark, path)
@@ -294,7 +299,7 @@ def write_history_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: s
 
 def read_history_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Write the export for the run date, then read it back with its fixed schema."""
-    path = _out(spark, "history_export", out_dir)
+    path = _out(spark, data_dir, "history_export", out_dir)
     write_history_job(spark, data_dir, as_of, path)
     return history_io.read_history(spark, path)
 
@@ -367,7 +372,7 @@ def ticker_reports_job(spark: SparkSession, data_dir: str, as_of=None, out_dir:
     """Write one chart output per run date and ticker; rewriting a run date replaces only that date."""
     day = run_date(spark, data_dir, as_of)
     alerts, history, _ = _alerts(spark, data_dir, day)
-    root = _out(spark, "ticker_reports", out_dir)
+    root = _out(spark, data_dir, "ticker_reports", out_dir)
     rows = _write_reports(daily.alerted_history(history, alerts), day, root)
     # The schema is given: a day without alerts has no files to infer it from, and tickers may look like numbers.
     stored = spark.read.schema(rows.drop("run_date").schema).parquet(_day_dir(root, "run_date", day))
@@ -387,7 +392,7 @@ def daily_run_job(
     replaces that run date's previous one, so a rerun leaves no duplicates.
     """
     day = run_date(spark, data_dir, as_of)
-    root = _out(spark, "daily_run", out_dir)
+    root = _out(spark, data_dir, "daily_run", out_dir)
     stored_history, _ = _stored_history(spark, data_dir, day, root)
     lists = listings(spark, data_dir)
     alerts = _written(daily.daily_alerts(stored_history, lists), _day_dir(f"{root}/alerts", "run_date", day))
@@ -421,7 +426,7 @@ def payload_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_from_json_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse payloads into bars; write the bars and the quarantined payloads."""
     landed = payloads(spark, data_dir)
-    root = _out(spark, "json_bars", out_dir)
+    root = _out(spark, data_dir, "json_bars", out_dir)
     _overwrite_parquet(payload_io.payload_rejects(landed), f"{root}_rejects")
     return _written(payload_io.bars_from_json(landed), root)
 
@@ -429,7 +434,7 @@ def bars_from_json_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def read_price_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse CSV exports into bars; quarantine lines whose date does not parse."""
     files = read_table(spark, data_dir, "price_files")
-    root = _out(spark, "csv_bars", out_dir)
+    root = _out(spark, data_dir, "csv_bars", out_dir)
     _overwrite_parquet(price_csv.csv_rejects(files), f"{root}_rejects")
     return price_csv.read_price_csv(files)
 
@@ -489,7 +494,7 @@ def _decision_log(spark, data_dir) -> DataFrame:
 
 def decision_features_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the decision log table and return it."""
-    return _written(_decision_log(spark, data_dir), _out(spark, "decision_log", out_dir))
+    return _written(_decision_log(spark, data_dir), _out(spark, data_dir, "decision_log", out_dir))
 
 
 def q_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,7 +517,7 @@ def research_run_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     so reruns replace the outputs and a failure repeats only the unfinished
     stage.
     """
-    root = _out(spark, "research_run", out_dir)
+    root = _out(spark, data_dir, "research_run", out_dir)
     steps = research.with_visit_decay(research.trim_warmup(_features(spark, data_dir)))
     stored_steps = _written(
         steps.select("ticker", "date", "state", "reward", "close", "visit", "epsilon"), f"{root}/research_steps"
@@ -536,8 +541,7 @@ def _stream_paths(spark: SparkSession, name: str, data_dir: str, out_dir: str |
     together: the same output resumes where it stopped, a new output starts
     from the beginning of the feed.
     """
-    source_tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    root = out_dir or output_path(spark, f"{name}/{source_tag}")
+    root = _out(spark, data_dir, name, out_dir)
     tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{root}".encode()).hexdigest()[:16]
     return root, f"{checkpoint_root(spark)}/{name}/{tag}"
 

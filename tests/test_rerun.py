@@ -35,3 +35,10 @@ def test_a_skipped_rerun_leaves_no_digest(spark, data_dir, tmp_path):
     assert spark.read.parquet(digests).count() == 1
     jobs.daily_run_job(spark, f"{data_dir}/sf0.001", skip_days=[2], **run)
     assert spark.read.parquet(digests).count() == 0
+
+
+def test_results_of_one_input_folder_outlast_a_run_on_another(spark, data_dir):
+    first = jobs.feed_quality_report_job(spark, f"{data_dir}/sf0.001")
+    expected = first.count()
+    jobs.feed_quality_report_job(spark, f"{data_dir}/odd")
+    assert len(first.collect()) == expected > 0
