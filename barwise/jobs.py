@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.ema import with_ema
-from barwise.operators import earnings, policy, quality, reports, research, screen, universe
+from barwise.operators import coverage, earnings, policy, quality, reports, research, screen, trading, universe
 from barwise.operators.bars import (
+    lookback,
     lookback_bars,
     latest_date,
     merge_bar_deliveries,
@@ -197,7 +198,7 @@ def universe_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_tickers_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     day = run_date(spark, data_dir, as_of)
-    window, symbols = daily.window_bars(current_bars(spark, data_dir), listings(spark, data_dir), day)
+    window, symbols = daily.window_bars(feed(spark, data_dir), listings(spark, data_dir), day)
     return universe.quarantine_tickers(window, symbols)
 
 
@@ -205,12 +206,9 @@ def quarantine_tickers_job(spark: SparkSession, data_dir: str, as_of=None) -> Da
 # The daily screen
 
 
-def _history_and_rejects(spark, data_dir, day):
-    return daily.signal_history(current_bars(spark, data_dir), listings(spark, data_dir), day)
-
-
 def _history(spark, data_dir, as_of=None) -> DataFrame:
-    return _history_and_rejects(spark, data_dir, run_date(spark, data_dir, as_of))[0]
+    day = run_date(spark, data_dir, as_of)
+    return daily.signal_history(feed(spark, data_dir), listings(spark, data_dir), day)[0]
 
 
 def _stored_history(spark: SparkSession, data_dir: str, day: dt.date, root: str) -> tuple[DataFrame, DataFrame]:
@@ -220,7 +218,7 @@ def _stored_history(spark: SparkSession, data_dir: str, day: dt.date, root: str)
     the history and the report both read the stored window, and the
     returned history is the stored table.
     """
-    window, symbols = daily.window_bars(current_bars(spark, data_dir), listings(spark, data_dir), day)
+    window, symbols = daily.window_bars(feed(spark, data_dir), listings(spark, data_dir), day)
     stored_window = _written(window, _day_dir(f"{root}/window_bars", "as_of", day))
     history, rejects = daily.history_from_window(stored_window, symbols)
     _overwrite_parquet(rejects, _day_dir(f"{root}/quarantine", "as_of", day))
@@ -258,9 +256,8 @@ def enrich_company_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     )
 
 
-def _alerts(spark, data_dir, day) -> tuple[DataFrame, DataFrame, DataFrame]:
-    history, rejects = _history_and_rejects(spark, data_dir, day)
-    return daily.daily_alerts(history, listings(spark, data_dir)), history, rejects
+def _alerts(spark, data_dir, day) -> DataFrame:
+    return daily.daily_alerts(_history(spark, data_dir, day), listings(spark, data_dir))
 
 
 def daily_alerts_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
@@ -269,31 +266,28 @@ def daily_alerts_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: st
     root = _out(spark, data_dir, "daily", out_dir)
     history, _ = _stored_history(spark, data_dir, day, root)
     stored = _written(daily.daily_alerts(history, listings(spark, data_dir)), _day_dir(f"{root}/alerts", "run_date", day))
-    history_io.write_history(daily.alerted_history(history, stored), f"{root}/history_export")
+    history_io.write_history(daily.alerted_history(history), f"{root}/history_export")
     return stored.orderBy(*screen.ALERT_ORDER)
 
 
 def rank_alerts_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    alerts, _, _ = _alerts(spark, data_dir, run_date(spark, data_dir, as_of))
+    alerts = _alerts(spark, data_dir, run_date(spark, data_dir, as_of))
     return screen.rank_alerts(alerts)
 
 
 def alerted_history_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    alerts, history, _ = _alerts(spark, data_dir, run_date(spark, data_dir, as_of))
-    return daily.alerted_history(history, alerts)
+    return daily.alerted_history(_history(spark, data_dir, as_of))
 
 
 def distinct_tickers_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    alerts, _, _ = _alerts(spark, data_dir, run_date(spark, data_dir, as_of))
+    alerts = _alerts(spark, data_dir, run_date(spark, data_dir, as_of))
     return daily.distinct_tickers(alerts)
 
 
 def write_history_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Overwrite the history export with the alerted tickers' history; return the rows written."""
-    alerts, history, _ = _alerts(spark, data_dir, run_date(spark, data_dir, as_of))
     path = _out(spark, data_dir, "history_export", out_dir)
-    rows = daily.alerted_history(history, alerts)
-    history_io.write_history(rows, path)
+    history_io.write_history(alerted_history_job(spark, data_dir, as_of), path)
     return history_io.read_history(spark, path)
 
 
@@ -305,7 +299,7 @@ def read_history_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: st
 
 
 def earnings_suppressed_alerts_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    alerts, _, _ = _alerts(spark, data_dir, run_date(spark, data_dir, as_of))
+    alerts = _alerts(spark, data_dir, run_date(spark, data_dir, as_of))
     calendar = read_table(spark, data_dir, "earnings_calendar")
     return earnings.suppress_announcement_days(alerts, calendar).orderBy(*screen.ALERT_ORDER)
 
@@ -323,6 +317,27 @@ def alert_backfill_job(spark: SparkSession, data_dir: str, start=None, end=None)
     return daily.alert_backfill(bars, listings(spark, data_dir), dates).orderBy("as_of", *screen.ALERT_ORDER)
 
 
+def alert_outcomes_job(spark: SparkSession, data_dir: str, horizons: Iterable[int] = trading.HORIZONS) -> DataFrame:
+    """How prices moved after every past alert, per action and number of bars ahead."""
+    bars = current_bars(spark, data_dir)
+    dates = feed(spark, data_dir).select(F.col("date").alias("as_of")).distinct()
+    alerts = daily.alert_backfill(bars, listings(spark, data_dir), dates).filter(F.col("as_of") == F.col("date"))
+    return trading.alert_outcomes(alerts.select("ticker", "date", "action"), bars, list(horizons))
+
+
+def earnings_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trading.earnings_moves(current_bars(spark, data_dir), read_table(spark, data_dir, "earnings_calendar"))
+
+
+def fetch_plan_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Date ranges of the lookback that each screened symbol still lacks."""
+    day = run_date(spark, data_dir, as_of)
+    # At most one row per day of the lookback.
+    days = [r[0] for r in lookback(feed(spark, data_dir), day).select("date").distinct().collect()]
+    window, symbols = daily.window_bars(feed(spark, data_dir), listings(spark, data_dir), day)
+    return coverage.fetch_plan(window, symbols, days)
+
+
 # ---------------------------------------------------------------------------
 # Reports and delivery
 
@@ -357,7 +372,7 @@ def delivery_day_job(
 def alert_digest_job(spark: SparkSession, data_dir: str, as_of=None, skip_days: Iterable[int] = ()) -> DataFrame:
     """The delivery record of the run date's alerts; no row on a skipped weekday."""
     day = run_date(spark, data_dir, as_of)
-    alerts, _, _ = _alerts(spark, data_dir, day)
+    alerts = _alerts(spark, data_dir, day)
     return reports.alert_digest(alerts, day, skip_days)
 
 
@@ -371,9 +386,8 @@ def _write_reports(alerted: DataFrame, day: dt.date, root: str) -> DataFrame:
 def ticker_reports_job(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Write one chart output per run date and ticker; rewriting a run date replaces only that date."""
     day = run_date(spark, data_dir, as_of)
-    alerts, history, _ = _alerts(spark, data_dir, day)
     root = _out(spark, data_dir, "ticker_reports", out_dir)
-    rows = _write_reports(daily.alerted_history(history, alerts), day, root)
+    rows = _write_reports(alerted_history_job(spark, data_dir, day), day, root)
     # The schema is given: a day without alerts has no files to infer it from, and tickers may look like numbers.
     stored = spark.read.schema(rows.drop("run_date").schema).parquet(_day_dir(root, "run_date", day))
     return stored.select(
@@ -396,7 +410,7 @@ def daily_run_job(
     stored_history, _ = _stored_history(spark, data_dir, day, root)
     lists = listings(spark, data_dir)
     alerts = _written(daily.daily_alerts(stored_history, lists), _day_dir(f"{root}/alerts", "run_date", day))
-    alerted = daily.alerted_history(stored_history, alerts)
+    alerted = daily.alerted_history(stored_history)
     history_io.write_history(alerted, f"{root}/history_export")
     _write_reports(alerted, day, f"{root}/ticker_reports")
     digest_dir = _day_dir(f"{root}/alert_digest", "run_date", day)
@@ -445,6 +459,15 @@ def stack_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_csv.stack_series(json_bars, csv_bars)
 
 
+def source_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which the feed, the service payloads and the CSV exports disagree."""
+    return coverage.source_conflicts(
+        feed=current_bars(spark, data_dir),
+        json=payload_io.bars_from_json(payloads(spark, data_dir)),
+        csv=price_csv.read_price_csv(read_table(spark, data_dir, "price_files")),
+    ).select("ticker", "date", "feed_close", "json_close", "csv_close", "feed_volume", "json_volume", "csv_volume")
+
+
 # ---------------------------------------------------------------------------
 # Research
 
@@ -467,6 +490,10 @@ def detrended_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("ticker", "date", "detrended_price_adj", "rsi", "macd", "signal_line", "macd_diff_signal")
 
 
+def indicator_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return research.indicator_trend(detrended_indicators_job(spark, data_dir))
+
+
 def step_reward_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = research.with_step_reward(research.detrend(research.research_series(current_bars(spark, data_dir))))
     return out.filter(F.col("n") >= 1).select("ticker", "date", "reward")
@@ -509,6 +536,17 @@ def greedy_policy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.greedy_policy(policy.q_table(policy.q_values(_decision_log(spark, data_dir))))
 
 
+def trade_gains_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trading.trade_gains(read_table(spark, data_dir, "trade_actions"), current_bars(spark, data_dir))
+
+
+def next_trades_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The next trade of each ticker with logged decisions; the research features are computed once and written."""
+    features = _written(_features(spark, data_dir), _out(spark, data_dir, "next_trades_features", out_dir))
+    log = research.decision_log(features, read_table(spark, data_dir, "trade_actions"))
+    return trading.next_trades(policy.q_table(policy.q_values(log)), features, trade_gains_job(spark, data_dir))
+
+
 def research_run_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The research job: decision log, Q table, exploration rates and greedy policy, each written.
 

@@ -17,6 +17,9 @@ from barwise.functions.columns import as_list
 from barwise.functions.ema import alpha_from, with_emas
 from barwise.operators.bars import rolling_mean_column, with_price_change
 
+# A signal needs an RSI below this.
+OVERSOLD = 30.0
+
 
 def with_macd(
     df: DataFrame,
@@ -92,7 +95,7 @@ def with_global_min_flag(df: DataFrame, hist: str = "macd_diff_signal", key: str
     return df.withColumn("gl_min_ab_be", F.when(F.col(hist) <= low, "below").otherwise("above"))
 
 
-def action_signal_column(rsi: str = "rsi", hist: str = "macd_diff_signal", delta: str = "delta", oversold: float = 30.0):
+def action_signal_column(rsi: str = "rsi", hist: str = "macd_diff_signal", delta: str = "delta", oversold: float = OVERSOLD):
     """'Buy' when oversold with a negative, falling histogram; 'Sell' when it is rising."""
     setup = (F.col(rsi) < oversold) & (F.col(hist) < 0)
     return (
@@ -102,7 +105,7 @@ def action_signal_column(rsi: str = "rsi", hist: str = "macd_diff_signal", delta
     )
 
 
-def with_action_signal(df: DataFrame, oversold: float = 30.0) -> DataFrame:
+def with_action_signal(df: DataFrame, oversold: float = OVERSOLD) -> DataFrame:
     return df.withColumn("action_signal", action_signal_column(oversold=oversold))
 
 

@@ -81,6 +81,21 @@ def detrended_indicators(detrended: DataFrame) -> DataFrame:
     return with_rsi(out, price="detrended_price_adj")
 
 
+def _direction(column: str):
+    """'down', 'up' or 'flat' against the mean of the three rows before; null unless all four values exist."""
+    before = _by_date().rowsBetween(-3, -1)
+    gap = F.round(F.col(column) - F.when(F.count(column).over(before) == 3, F.avg(column).over(before)), 8)
+    return F.when(gap < 0, "down").when(gap > 0, "up").when(gap == 0, "flat")
+
+
+def indicator_trend(indicators: DataFrame) -> DataFrame:
+    """Direction of the MACD histogram and of RSI on each bar."""
+    return indicators.select(
+        "ticker", "date", "macd_diff_signal", "rsi",
+        _direction("macd_diff_signal").alias("macd_direction"), _direction("rsi").alias("rsi_direction"),
+    )
+
+
 def with_step_reward(df: DataFrame) -> DataFrame:
     """Add ``reward``: change of the detrended price from the previous bar (null on n = 0)."""
     return df.withColumn("reward", F.col("detrended_price_adj") - F.lag("detrended_price_adj").over(_by_date()))

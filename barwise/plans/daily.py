@@ -1,9 +1,8 @@
 """The daily screen: signal history of the universe, the alert list and its side outputs.
 
 Plan shape: scan of the delivery feed with the lookback pushed into the
-Parquet scan -> map-side combined merge of deliveries -> broadcast semi join
-to the universe symbols -> one shuffle on ticker -> stacked window
-indicators -> latest bar per ticker -> screen -> broadcast join to listings
+Parquet scan -> semi join to the universe symbols -> map-side combined merge
+of deliveries -> one shuffle on ticker -> stacked window indicators -> latest bar per ticker -> screen -> broadcast join to listings
 -> sort of the few alerts.
 """
 
@@ -16,9 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import as_list
-from barwise.operators.bars import lookback
-from barwise.operators.indicators import with_mean_volume, with_momentum
-from barwise.operators.screen import ALERT_ORDER, latest_bar, screen_condition, to_alert_rows
+from barwise.operators.bars import lookback, merge_bar_deliveries
+from barwise.operators.indicators import OVERSOLD, with_mean_volume, with_momentum, with_rsi
+from barwise.operators.screen import ALERT_ORDER, CLOSE_ABOVE, RSI_BELOW, latest_bar, screen_condition, to_alert_rows
 from barwise.operators.universe import (
     EXCLUDED_INDUSTRY,
     enrich_company,
@@ -38,12 +37,16 @@ def to_date(value: dt.date | str | None) -> dt.date | None:
 
 
 def window_bars(
-    bars: DataFrame, listings: DataFrame, as_of: dt.date, excluded: str | None = EXCLUDED_INDUSTRY,
+    feed: DataFrame, listings: DataFrame, as_of: dt.date, excluded: str | None = EXCLUDED_INDUSTRY,
     days: int = LOOKBACK_DAYS,
 ) -> tuple[DataFrame, DataFrame]:
-    """Universe bars of the lookback window and the universe symbol list."""
+    """Current universe bars of the lookback window and the universe symbol list.
+
+    Other tickers' deliveries go before the merge, so they are never shuffled.
+    """
     symbols = universe_symbols(listings, excluded)
-    return lookback(restrict_to_symbols(bars, symbols), as_of, days), symbols
+    deliveries = restrict_to_symbols(lookback(feed, as_of, days), symbols)
+    return merge_bar_deliveries(deliveries).select("ticker", "date", "close", "volume"), symbols
 
 
 def indicator_history(bars: DataFrame, key: str | Sequence[str] = "ticker") -> DataFrame:
@@ -61,7 +64,7 @@ def indicator_history(bars: DataFrame, key: str | Sequence[str] = "ticker") -> D
 
 
 def signal_history(
-    bars: DataFrame,
+    feed: DataFrame,
     listings: DataFrame,
     as_of: dt.date,
     excluded: str | None = EXCLUDED_INDUSTRY,
@@ -69,11 +72,10 @@ def signal_history(
 ) -> tuple[DataFrame, DataFrame]:
     """Signal history of the screened universe over a one-year lookback, and the rejected tickers.
 
-    ``bars`` are current bars (one per ticker and date). The window is cut
-    before any indicator, so every value depends only on the ticker's bars
-    in the window.
+    The window is cut before any indicator, so every value depends only on
+    the ticker's bars in the window.
     """
-    window, symbols = window_bars(bars, listings, as_of, excluded, days)
+    window, symbols = window_bars(feed, listings, as_of, excluded, days)
     return history_from_window(window, symbols)
 
 
@@ -93,9 +95,11 @@ def daily_alerts(history: DataFrame, listings: DataFrame, **thresholds) -> DataF
     return alerts.orderBy(*ALERT_ORDER)
 
 
-def alerted_history(history: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Every history row of a ticker with at least one alert; each row once."""
-    return history.join(alerts.select("ticker").distinct(), "ticker", "left_semi")
+def alerted_history(history: DataFrame, **thresholds) -> DataFrame:
+    """Every history row of the tickers whose latest bar passes the screen; each row once."""
+    passes = F.coalesce(screen_condition(**thresholds), F.lit(False))
+    alerted = F.max_by(passes, "date").over(Window.partitionBy("ticker"))
+    return history.withColumn("__alerted", alerted).filter("__alerted").drop("__alerted")
 
 
 def distinct_tickers(alerts: DataFrame) -> DataFrame:
@@ -108,46 +112,46 @@ def replay_windows(
     days: int = LOOKBACK_DAYS,
     changes: DataFrame | None = None,
     new_dates: DataFrame | None = None,
+    rsi_below: float = RSI_BELOW,
+    close_above: float = CLOSE_ABOVE,
 ) -> DataFrame:
-    """Each bar once for every run date whose lookback window holds it, as column ``as_of``.
+    """The lookback windows that can end in an alert: their bars, with the run date as column ``as_of``.
 
-    A bar dated d belongs to the windows of run dates d .. d + ``days``. The
-    map from a bar date to those run dates is built from the run-date table
-    alone (its size is bounded by the calendar: run dates times window
-    days), checked for size and broadcast, so each bar meets exactly its
-    run dates in one equi-join and the work is linear in the output.
+    An alert needs an oversold RSI and a sufficient close on the latest bar
+    of the window. Both are the same in every window that is long enough to
+    have an RSI, so they are computed once per bar, and only the run dates
+    for which such a bar is the ticker's latest are replayed.
 
     With ``changes`` (ticker, first, last) only the run dates a change can
     affect are kept: first .. last + ``days`` of the changed ticker, plus
     every run date in ``new_dates`` for all tickers.
 
-    Bars are clustered by ticker before they are expanded: the windows keyed
-    by (ticker, as_of) are satisfied by that clustering, so the expanded
-    rows, a year's worth per bar, never go through a shuffle. The partition
-    count is fixed (the session's shuffle partitions) because the bars alone
-    are small enough for adaptive execution to merge them into one task,
-    which would then carry all of the expanded work.
+    A ticker's run dates are at most the days of the calendar. The windows
+    keyed by (ticker, as_of) are satisfied by the clustering by ticker, so the
+    expanded rows are never shuffled.
     """
-    parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = bars.repartition(parts, "ticker")
+    by_ticker = Window.partitionBy("ticker")
+    end = F.date_add("date", days)
+    until = F.least(end, F.date_sub(F.lead("date").over(by_ticker.orderBy("date")), 1))
+    can_alert = (F.col("rsi") < min(rsi_below, OVERSOLD)) & (F.col("close") > close_above)
+    screened = with_rsi(bars.select("ticker", "date", "close", "volume")).withColumn("__until", until)
+    screened = screened.withColumn("__ends", F.when(can_alert, F.sequence("date", "__until")))
+    ends = F.flatten(F.collect_list("__ends").over(by_ticker))
+    series = screened.withColumn("__all_ends", ends)
     if changes is not None:
-        clustered = clustered.join(changes.select("ticker", "first", "last"), "ticker", "left")
-    window_days = run_dates.select(
-        "as_of", F.explode(F.sequence(F.date_sub("as_of", days), F.col("as_of"))).alias("date")
-    )
-    # Run dates times days of a lookback: bounded by the calendar, not by the feed.
-    expanded = clustered.join(F.broadcast(window_days), "date")
+        series = series.join(changes.select("ticker", "first", "last"), "ticker", "left")
+    own = F.filter("__all_ends", lambda day: day.between(F.col("date"), end))
+    expanded = series.withColumn("as_of", F.explode(own)).drop("rsi", "__until", "__ends", "__all_ends")
+    # One row per day of the calendar, however large the feed.
+    expanded = expanded.join(F.broadcast(run_dates.select("as_of")), "as_of", "left_semi")
     if changes is None:
         return expanded
-    affected = F.col("as_of").between(F.col("first"), F.date_add("last", days))
+    affected = F.coalesce(F.col("as_of").between(F.col("first"), F.date_add("last", days)), F.lit(False))
     if new_dates is not None:
         flagged = F.broadcast(new_dates.select("as_of").withColumn("__new", F.lit(True)))
         expanded = expanded.join(flagged, "as_of", "left")
         affected = affected | F.col("__new").isNotNull()
-        expanded = expanded.withColumn("__keep", F.coalesce(affected, F.lit(False))).drop("__new")
-    else:
-        expanded = expanded.withColumn("__keep", F.coalesce(affected, F.lit(False)))
-    return expanded.filter(F.col("__keep")).drop("__keep", "first", "last")
+    return expanded.filter(affected).drop("__new", "first", "last")
 
 
 def alert_backfill(
@@ -167,7 +171,8 @@ def alert_backfill(
     run dates that a batch of changed bars can affect (see ``replay_windows``).
     """
     universe = restrict_to_symbols(bars, universe_symbols(listings, excluded))
-    series = replay_windows(universe, run_dates, days, changes, new_dates)
+    limits = {name: thresholds[name] for name in ("rsi_below", "close_above") if name in thresholds}
+    series = replay_windows(universe, run_dates, days, changes, new_dates, **limits)
     history = indicator_history(series, key=["ticker", "as_of"])
     latest = latest_bar(history, key=["ticker", "as_of"])
     screened = latest.filter(F.coalesce(screen_condition(**thresholds), F.lit(False)))
@@ -178,15 +183,7 @@ def alert_backfill(
     )
 
 
-def replayed_pairs(
-    bars: DataFrame,
-    listings: DataFrame,
-    run_dates: DataFrame,
-    excluded: str | None = EXCLUDED_INDUSTRY,
-    days: int = LOOKBACK_DAYS,
-    changes: DataFrame | None = None,
-    new_dates: DataFrame | None = None,
-) -> DataFrame:
-    """The (ticker, as_of) series a replay evaluates, alerting or not."""
-    universe = restrict_to_symbols(bars, universe_symbols(listings, excluded))
-    return replay_windows(universe, run_dates, days, changes, new_dates).select("ticker", "as_of").distinct()
+def affected_pairs(changes: DataFrame, run_dates: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The (ticker, as_of) pairs whose lookback window holds a change (ticker, first, last), alerting or not."""
+    pairs = changes.select("ticker", F.explode(F.sequence("first", F.date_add("last", days))).alias("as_of"))
+    return pairs.join(F.broadcast(run_dates.select("as_of")), "as_of", "left_semi")

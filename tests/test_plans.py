@@ -20,7 +20,7 @@ def test_merge_is_hash_aggregated_with_partial_step(spark):
 
 def test_history_has_no_python_and_pushes_the_lookback(spark):
     data = f"{data_root()}/sf0.001"
-    history, _ = daily.signal_history(jobs.current_bars(spark, data), jobs.listings(spark, data), dt.date(2026, 12, 31))
+    history, _ = daily.signal_history(jobs.feed(spark, data), jobs.listings(spark, data), dt.date(2026, 12, 31))
     plan = _plan(history)
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "GreaterThanOrEqual(date,2025-12-31)" in plan
@@ -29,3 +29,11 @@ def test_history_has_no_python_and_pushes_the_lookback(spark):
     above_first_exchange = plan.split("Exchange", 1)[0]
     assert plan.count("Window [") == above_first_exchange.count("Window [") > 10
     assert "Exchange hashpartitioning(ticker#" in plan.split("Window [")[-1].split("HashAggregate")[0]
+
+
+def test_alerted_history_reads_the_feed_once_and_moves_no_delivery_ids(spark):
+    data = f"{data_root()}/sf0.001"
+    plan = _plan(jobs.alerted_history_job(spark, data, as_of="2026-12-31"))
+    assert plan.count("bar_feed.parquet") == 1
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("row_id" in line for line in exchanges)
