@@ -128,13 +128,16 @@ def replay_windows(
 
     A ticker's run dates are at most the days of the calendar. The windows
     keyed by (ticker, as_of) are satisfied by the clustering by ticker, so the
-    expanded rows are never shuffled.
+    expanded rows are never shuffled. The partition count is given because the
+    bars alone are small enough for adaptive execution to merge them into a
+    few tasks, which would then carry all of the expanded work.
     """
+    parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_ticker = Window.partitionBy("ticker")
     end = F.date_add("date", days)
     until = F.least(end, F.date_sub(F.lead("date").over(by_ticker.orderBy("date")), 1))
     can_alert = (F.col("rsi") < min(rsi_below, OVERSOLD)) & (F.col("close") > close_above)
-    screened = with_rsi(bars.select("ticker", "date", "close", "volume")).withColumn("__until", until)
+    screened = with_rsi(bars.select("ticker", "date", "close", "volume").repartition(parts, "ticker")).withColumn("__until", until)
     screened = screened.withColumn("__ends", F.when(can_alert, F.sequence("date", "__until")))
     ends = F.flatten(F.collect_list("__ends").over(by_ticker))
     series = screened.withColumn("__all_ends", ends)
