@@ -1,34 +1,32 @@
 """Score texts with a Katz backoff language model.
 
-The probability of a token after another is its discounted share where
-training has seen the pair, and else a backoff weight times the token's own
-probability:
+The probability of a token after the tokens before it (its history ``h``) is
+its discounted share where training has seen them together, and else a backoff
+weight times its probability after a history that is one token shorter:
 
     P(w | h) = d(c(h w)) c(h w) / C(h)    if c(h w) > 0
-    P(w | h) = a(h) P(w)                  else
-
-The discounts ``d`` are Good-Turing estimates from how many pairs occur once,
-twice and so on; ``a(h)`` makes the probabilities after ``h`` sum to one
-exactly. Where nothing is discounted after ``h``, C(h) is its count plus one,
-which leaves the backoff a share.
-
-Pairs are counted over a vocabulary of the most frequent words. Any other word
-is first predicted as a rare word, then by its count among the rare words,
-with room left for one unseen word. Every text ends with an end token, which
-also stands before its first word.
-
-Pair counts far outgrow a task's memory, so they live in a table partitioned
-by pair. Documents are stored as blocks of tokens. A block asks each partition
-for the counts of its distinct pairs and rare words, handing in its own
-training counts; the partition adds up all blocks and answers in the same
-order. Only distinct pairs travel, sorted and packed, and a frequent word's
-pairs are spread over several partitions.
+    P(w | h) = a(h) P(w | h')             else
+
+The discounts ``d`` are Good-Turing estimates, for each length, from how many
+sequences occur once, twice and so on; ``a(h)`` makes the probabilities after
+``h`` sum to one. Where nothing is discounted after ``h``, C(h) is its count
+plus one, which leaves the backoff a share. Without a history, words have their
+add-half frequency, with room left for one unseen word. Every text ends with an
+end token, and start tokens stand before its first word.
+
+Every word and every sequence seen in training has a count of its own, however
+many there are. They go by 62-bit hashes, and neither a task nor the driver
+holds them all: each partition answers for a range of hashes. Documents are
+stored as blocks of tokens. A block first hands in its own training counts and
+gets back the counts over all blocks. One of the blocks that have seen a
+sequence then reports it to the partition of its history, which adds up what
+follows there and answers those that need it for C(h) or a(h). Only distinct
+sequences travel, sorted and packed, so frequent words don't burden a partition.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +38,15 @@ from pyspark.sql import functions as F
 
 from barwise.llm.runtime import arrow_batches, stored
 
-VOCABULARY = 1 << 18
+LONGEST = 2
 DISCOUNTED = 5
-TOKENS_PER_BLOCK = 1 << 21
-TOKENS_PER_PARTITION = 3_000_000
-_RARE_KEY = np.uint64(1 << 63)
+TOKENS_PER_BLOCK = 1 << 20
+TOKENS_PER_PARTITION = 1_500_000
+# No word is empty or a space.
+_END, _START = (np.uint64(xxhash.xxh64_intdigest(w)) for w in (b"", b" "))
+# The last two bits of a key tell the length of its sequence less one, or that it holds start tokens only.
+_KIND, _ONLY_START = np.uint64(3), np.uint64(3)
+_COUNTS = DISCOUNTED + 3
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -58,126 +60,80 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(plain, np.uint8, offset=8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
-    for batch in batches:
-        counts: Counter[bytes] = Counter()
-        for text in batch.column(0).to_pylist():
-            counts.update((text or "").encode().lower().split())
-            if len(counts) > 300_000:
-                yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(counts.values())], schema=schema)
-                counts.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64())], schema=schema)
+def followed(sequence: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Hashes of sequences with one more token at their end."""
+    mixed = (sequence ^ (sequence >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = ((mixed ^ (mixed >> np.uint64(32))) + token) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return mixed ^ (mixed >> np.uint64(31))
 
 
-class Vocabulary:
-    """The most frequent words with their counts, and what is known of all others.
+class Block:
+    """The tokens of some documents and the keys of all sequences that end with them.
 
-    Token numbers: words from 0, then the end token, then any rare word.
+    ``place[n]`` has, for each token, where the key of the n + 1 tokens up to it
+    is among the distinct ``keys``, and ``before[n]`` that of the n + 1 tokens
+    before it.
     """
 
-    def __init__(self, words: list[str], counts: np.ndarray, texts: int, rare_tokens: int, rare_words: int, partitions: int):
-        self.number = {word.encode(): i for i, word in enumerate(words)}
-        self.end, self.rare = len(words), len(words) + 1
-        self.counts = np.concatenate([counts, [texts, rare_tokens]]).astype(np.int64)
-        self.tokens = int(self.counts.sum())
-        self.types = len(words) + bool(texts) + rare_words
-        self.rare_words = rare_words
-        self.partitions = partitions
-        # Lower-order probability of each token number.
-        self.alone = (self.counts + 0.5) / (self.tokens + 0.5 * len(self.counts))
-
-    def partition(self, keys: np.ndarray) -> np.ndarray:
-        """Pairs go by their first token, those of a frequent one by a part of the second too; rare words by their hash."""
-        width = np.uint64(len(self.counts))
-        first, second = np.minimum(keys // width, width - np.uint64(1)), keys % width
-        spread = (1 + self.counts * 4 * self.partitions // max(1, self.tokens)).astype(np.uint64)
-        mixed = first * np.uint64(0x9E3779B97F4A7C15) + (second % spread[first]) * np.uint64(0xC2B2AE3D27D4EB4F)
-        mixed = np.where(keys >= _RARE_KEY, keys * np.uint64(0x9E3779B97F4A7C15), mixed)
-        return ((mixed >> np.uint64(33)) % np.uint64(self.partitions)).astype(np.uint16 if self.partitions < 1 << 16 else np.int64)
-
-
-def vocabulary(training: DataFrame, text: str) -> Vocabulary:
-    words = stored(training.select(text).mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    texts = training.count()
-    # How many words occur n times tells from which count on they fit the vocabulary.
-    sizes = words.groupBy("n").count().orderBy(F.desc("n")).toPandas().astype("int64")
-    fitting = sizes["n"][sizes["count"].cumsum() <= VOCABULARY]
-    least = int(fitting.min()) if len(fitting) else 1 << 62
-    known = words.filter(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    rare = sizes[sizes["n"] < least]
-    tokens = int((sizes["n"] * sizes["count"]).sum()) + texts
-    return Vocabulary(known["word"].tolist(), known["n"].to_numpy("int64"), texts, int((rare["n"] * rare["count"]).sum()),
-                      int(rare["count"].sum()), max(1, tokens // TOKENS_PER_PARTITION))
-
-
-class Block:
-    """Tokens of some documents; a rare word's token number is ``rare`` plus its place among the block's rare words."""
-
-    def __init__(self, tokens: np.ndarray, sizes: np.ndarray, training: np.ndarray, rare_words: np.ndarray, words: Vocabulary):
+    def __init__(self, row: dict):
+        sizes, training = np.array(row["sizes"]), np.array(row["training"])
+        words = np.frombuffer(row["words"], "<u8")[unpacked(row["tokens"]).astype(np.int64)]
         self.starts = np.cumsum(sizes) - sizes
-        self.tokens = np.minimum(tokens, words.rare).astype(np.int64)
-        before = np.roll(self.tokens, 1)
-        before[self.starts] = words.end
-        self.before = before
-        self.is_rare = self.tokens == words.rare
-        pairs = before.astype(np.uint64) * np.uint64(len(words.counts)) + self.tokens.astype(np.uint64)
-        rare = _RARE_KEY | rare_words[tokens[self.is_rare].astype(np.int64) - words.rare]
-        # All that the block has to ask for, each key once, partition by partition.
-        keys, self.place = np.unique(np.concatenate([pairs, rare]), return_inverse=True)
+        sequences, only_start = [words], [np.full(1, _START)]
+        for _ in range(1, LONGEST):
+            history = np.roll(sequences[-1], 1)
+            history[self.starts] = only_start[-1]
+            sequences.append(followed(history, words))
+            only_start.append(followed(only_start[-1], _START))
+        keys = [s & ~_KIND | np.uint64(n) for n, s in enumerate(sequences)] + [s | _ONLY_START for s in only_start]
+        self.keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+        self.place, starts = place[:-LONGEST].reshape(LONGEST, -1), place[-LONGEST:]
+        self.before = np.roll(self.place, 1, axis=1)
+        self.before[:, self.starts] = starts[:, None]
         learned = np.repeat(training, sizes)
-        weights = np.concatenate([learned, learned[self.is_rare]])
-        self.counts = np.bincount(self.place, weights, len(keys)).astype(np.int64)
-        part = words.partition(keys)
-        order = np.argsort(part, kind="stable")
-        self.keys, self.counts, self.parts = keys[order], self.counts[order], part[order]
-        self.order = order
+        self.counts = sum(np.bincount(p[learned], minlength=len(self.keys)) for p in self.place)
+        self.counts[starts] = training.sum()
+        # Which sequences come in texts outside training.
+        self.outside = np.zeros(len(self.keys), bool)
+        self.outside[self.place[:, ~learned]] = True
+        self.outside[starts] = not training.all()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("training", pa.list_(pa.bool_())),
-                        ("sizes", pa.list_(pa.int64())), ("tokens", pa.binary()), ("rare_words", pa.binary())])
+def _blocks(batches: Iterator[pa.RecordBatch], most_tokens: int) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("training", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())),
+                        ("n_tokens", pa.int64()), ("n_training", pa.int64()), ("tokens", pa.binary()), ("words", pa.binary())])
     number = TaskContext.get().partitionId() << 32
 
     def rows() -> Iterator[tuple]:
         nonlocal number
-        ids, training, sizes, parts, rare = [], [], [], [], {}
-        known, total = words.number.get, 0
-
-        def numbered(word: bytes) -> int:
-            token = known(word)
-            return rare.setdefault(word, words.rare + len(rare)) if token is None else token
+        ids, training, sizes, parts, words, total = [], [], [], [], {}, 0
 
         def block() -> tuple:
-            hashes = np.array([xxhash.xxh64_intdigest(w) >> 1 for w in rare], "<u8")
-            return number, ids, training, sizes, np.concatenate(parts).tobytes(), hashes.tobytes()
+            hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], "<u8")
+            return number, ids, training, sizes, total, sum(n for n, t in zip(sizes, training) if t), packed(np.concatenate(parts)), hashes.tobytes()
 
         for batch in batches:
             for doc_id, text, learned in zip(*(c.to_pylist() for c in batch.columns)):
-                tokens = np.array([*map(numbered, (text or "").encode().lower().split()), words.end], "<u4")
+                tokens = np.array([words.setdefault(w, len(words)) for w in (*(text or "").encode().lower().split(), b"")], "<u4")
                 ids.append(doc_id)
                 training.append(bool(learned))
                 sizes.append(len(tokens))
                 parts.append(tokens)
                 total += len(tokens)
-                if total >= TOKENS_PER_BLOCK:
+                if total >= most_tokens:
                     yield block()
                     number += 1
-                    ids, training, sizes, parts, rare, total = [], [], [], [], {}, 0
+                    ids, training, sizes, parts, words, total = [], [], [], [], {}, 0
         if ids:
             yield block()
 
     yield from arrow_batches(rows(), schema, most_rows=1)
 
 
-def _read_block(row: dict, words: Vocabulary) -> Block:
-    return Block(np.frombuffer(row["tokens"], "<u4"), np.array(row["sizes"]), np.array(row["training"]), np.frombuffer(row["rare_words"], "<u8"), words)
-
-
-def good_turing(pairs_seen: np.ndarray) -> np.ndarray:
-    """Discount of counts 0 to ``DISCOUNTED`` + 1 from how many pairs occur so often; 1 where the estimate has no sense."""
+def good_turing(sequences_seen: np.ndarray) -> np.ndarray:
+    """Discount of counts 0 to ``DISCOUNTED`` + 1 from how many sequences occur so often; 1 where the estimate has no sense."""
     discounts = np.ones(DISCOUNTED + 2)
-    n, k = pairs_seen.astype(float), DISCOUNTED
+    n, k = sequences_seen.astype(float), DISCOUNTED
     if n[1] > 0:
         beyond = (k + 1) * n[k + 1] / n[1]
         for r in range(1, k + 1):
@@ -188,12 +144,79 @@ def good_turing(pairs_seen: np.ndarray) -> np.ndarray:
 
 
 def backoff(counts: np.ndarray, mass: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """C(h) and a(h) from each token's count, the discounted counts that follow it and the lower-order share of what follows."""
+    """C(h) and a(h) from each history's count, the discounted counts that follow it and the lower-order share of what follows."""
     total = np.where(counts - mass > 1e-9 * np.maximum(counts, 1), counts, counts + 1).astype(float)
-    open_share = 1 - lower
-    full = open_share < 1e-12
-    total = np.where(full, np.maximum(mass, 1e-300), total)
-    return total, np.where(mass == 0, 1.0, np.where(full, 0.0, (1 - mass / total) / np.where(full, 1.0, open_share)))
+    return total, np.where(mass == 0, 1.0, (1 - mass / total) / (1 - lower))
+
+
+class Model:
+    """What all tasks know: sizes and discounts, but no word."""
+
+    def __init__(self, tokens: int, sequences_seen: np.ndarray):
+        self.tokens = tokens
+        self.types = int(sequences_seen[0].sum())
+        self.discounts = [good_turing(n) for n in sequences_seen]
+        # The least count that any length leaves as it is.
+        self.undiscounted = min(int(np.flatnonzero(d[1:] == 1)[0]) + 1 for d in self.discounts[1:])
+
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + 0.5) / (self.tokens + 0.5 * (self.types + 1))
+
+    def discount(self, n: int, counts: np.ndarray) -> np.ndarray:
+        return self.discounts[n][np.minimum(counts, DISCOUNTED + 1)]
+
+    def asked(self, block: Block, counts: np.ndarray) -> np.ndarray:
+        """Histories of the block for which C(h) or a(h) takes more than their count."""
+        asked = np.zeros(len(counts), bool)
+        unseen, needed = np.ones(block.place.shape[1], bool), np.zeros(block.place.shape[1], bool)
+        for n in range(LONGEST - 1, 0, -1):
+            c, history = counts[block.place[n]], block.before[n - 1]
+            needed |= unseen & ((c == 0) | (self.discount(n, c) == 1))
+            asked[history[needed & (counts[history] > 0)]] = True
+            unseen &= c == 0
+        return asked
+
+    def following(self, block: Block, counts: np.ndarray, own: np.ndarray, outside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Discounted counts that follow each history, and their lower-order share times C(h'), by sequences that are the block's ``own``.
+
+        Histories that no block can ask for are left out.
+        """
+        mass, lower = np.zeros(len(counts)), np.zeros(len(counts))
+        at = np.zeros(len(counts), np.int64)
+        for n in range(1, LONGEST):
+            at[block.place[n]] = np.arange(block.place.shape[1])
+            sequence = np.flatnonzero(own & (block.keys & _KIND == n))
+            history = block.before[n - 1][at[sequence]]
+            able = outside[history] | (counts[history] >= self.undiscounted)
+            sequence, history = sequence[able], history[able]
+            c, shorter = counts[sequence], counts[block.place[n - 1][at[sequence]]]
+            mass += np.bincount(history, c * self.discount(n, c), len(counts))
+            lower += np.bincount(history, self.alone(shorter) if n == 1 else shorter * self.discount(n - 1, shorter), len(counts))
+        return mass, lower
+
+    def probabilities(self, block: Block, counts: np.ndarray, mass: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        likely, total = self.alone(counts[block.place[0]]), 1.0
+        for n in range(1, LONGEST):
+            c, history = counts[block.place[n]], block.before[n - 1]
+            total, back = backoff(counts[history], mass[history], lower[history] / total)
+            likely = np.where(c > 0, c * self.discount(n, c) / total, back * likely)
+        return likely
+
+
+def _joined(answers: list[dict], name: str) -> np.ndarray:
+    """Partitions answer for ascending ranges of keys."""
+    return np.concatenate([unpacked(a[name]) for a in sorted(answers, key=lambda a: a["part"])] or [np.zeros(0, "<u8")])
+
+
+def _counted(row: dict) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
+    """A block with the counts of its keys, which of them it reports, and which come in texts outside training."""
+    found = _joined(row["counted"], "counts")
+    return Block(row), (found >> np.uint64(2)).astype(np.int64), found & np.uint64(2) > 0, found & np.uint64(1) > 0
+
+
+def _by_row(apply: Callable[[dict], Iterator[tuple]], schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For ``mapInArrow`` over large rows: ``apply`` gets one at a time."""
+    return lambda batches: arrow_batches((out for b in batches for i in range(b.num_rows) for out in apply(b.slice(i, 1).to_pylist()[0])), schema)
 
 
 def score_documents(documents: DataFrame, training: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,103 +227,101 @@ def score_documents(documents: DataFrame, training: str, doc_id: str = "doc_id",
     ``score``. A null text is an empty one; repeated rows count and are scored
     each. Without any training text all unseen words are equally likely.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(training), F.lit(False)).alias("training"))
-    words = vocabulary(texts.filter("training"), "text")
-    shared = spark.sparkContext.broadcast(words)  # at most VOCABULARY words
-
+    most_tokens = TOKENS_PER_BLOCK
     blocks = stored(texts.mapInArrow(
-        lambda batches: _blocks(batches, shared.value),
-        "block long, doc_ids array<long>, training array<boolean>, sizes array<long>, tokens binary, rare_words binary"), "token-blocks")
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-
-        def rows() -> Iterator[tuple]:
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    row = batch.slice(i, 1).to_pylist()[0]
-                    block = _read_block(row, shared.value)
-                    cuts = [0, *(np.flatnonzero(np.diff(block.parts)) + 1).tolist(), len(block.parts)]
-                    for a, b in zip(cuts, cuts[1:]):
-                        yield int(block.parts[a]), row["block"], packed(np.diff(block.keys[a:b], prepend=np.uint64(0))), packed(block.counts[a:b])
-
-        yield from arrow_batches(rows(), schema)
-
-    def answer(asked: pa.Table) -> pa.Table:
-        """A row for each asking block with its counts, and one without a block: the partition of the model's table."""
+        lambda batches: _blocks(batches, most_tokens),
+        "block long, doc_ids array<long>, training array<boolean>, sizes array<long>, n_tokens long, n_training long, tokens binary, words binary"), "token-blocks")
+    n_tokens, n_training = (n or 0 for n in blocks.agg(F.sum("n_tokens"), F.sum("n_training")).first())
+    partitions = n_tokens // TOKENS_PER_PARTITION + 1
+
+    def by_partition(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+        part = (keys >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        return ((int(part[a]), slice(a, b)) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+    def ask_counts(row: dict) -> Iterator[tuple]:
+        block = Block(row)
+        for part, of in by_partition(block.keys):
+            yield part, row["block"], packed(np.diff(block.keys[of], prepend=np.uint64(0))), packed(2 * block.counts[of] + block.outside[of])
+
+    def add_counts(asked: pa.Table) -> pa.Table:
+        """A row for each asking block, and one without a block: how many sequences of each length occur how often."""
         keys = [np.cumsum(unpacked(k), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
-        counts = [unpacked(c) for c in asked.column("counts").to_pylist()]
+        given = np.concatenate([unpacked(c) for c in asked.column("counts").to_pylist()]).astype(np.int64)
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(place, np.concatenate(counts).astype(float), len(distinct)).astype(np.int64)
+        total = np.bincount(place, given >> 1, len(distinct)).astype(np.int64)
+        outside = np.zeros(len(distinct), np.int64)
+        outside[place[given & 1 > 0]] = 1
+        reports = np.full(len(distinct), -1)
+        able = np.flatnonzero(given > 1)
+        reports[place[able]] = able
+        answer = 4 * total[place] + 2 * (reports[place] == np.arange(len(place))) + outside[place]
         ends = np.cumsum([len(k) for k in keys])
-        answers = [packed(total[place[e - len(k) : e]]) for k, e in zip(keys, ends)]
-        seen = (total > 0) & (distinct < _RARE_KEY)
-        part = asked.column("part")[0].as_py()
+        seen = total > 0
+        often = np.bincount((distinct[seen] & _KIND).astype(np.int64) * _COUNTS + np.minimum(total[seen], _COUNTS - 1), minlength=4 * _COUNTS)
         return pa.table({
-            "part": pa.array([part] * (len(keys) + 1), pa.int64()),
+            "part": pa.array([asked.column("part")[0].as_py()] * (len(keys) + 1), pa.int64()),
             "block": pa.array([*asked.column("block").to_pylist(), None], pa.int64()),
-            "keys": pa.array([None] * len(keys) + [packed(np.diff(distinct[seen], prepend=np.uint64(0)))], pa.binary()),
-            "counts": pa.array([*answers, packed(total[seen])], pa.binary()),
+            "counts": pa.array([*(packed(answer[e - len(k) : e]) for k, e in zip(keys, ends)), None], pa.binary()),
+            "often": pa.array([None] * len(keys) + [often.tolist()], pa.list_(pa.int64())),
         })
 
-    kind = "part long, block long, keys binary, counts binary"
-    answers = stored(blocks.mapInArrow(ask, kind).groupBy("part").applyInArrow(answer, kind), "pair-counts")
-    model = answers.filter("block is null")
-
-    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for counts in batch.column(0).to_pylist():
-                n = np.bincount(np.minimum(unpacked(counts), DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], ["r", "n"])
-
-    pairs_seen = np.zeros(DISCOUNTED + 3, np.int64)
-    for r, n in model.select("counts").mapInArrow(often, "r long, n long").groupBy("r").agg(F.sum("n")).collect():
-        pairs_seen[r] = n
-    discounts = good_turing(pairs_seen)
-
-    def following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
-        for batch in batches:
-            for keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                pairs, n = np.cumsum(unpacked(keys), dtype=np.uint64), unpacked(counts).astype(np.int64)
-                first, second = np.divmod(pairs.astype(np.int64), len(words.counts))
-                tokens, place = np.unique(first, return_inverse=True)
-                mass = np.bincount(place, n * discounts[np.minimum(n, DISCOUNTED + 1)], len(tokens))
-                lower = np.bincount(place, words.alone[second], len(tokens))
-                yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(mass), pa.array(lower)], ["token", "mass", "lower"])
-
-    # One row per vocabulary word at most.
-    sums = model.select("keys", "counts").mapInArrow(following, "token long, mass double, lower double")
-    sums = sums.groupBy("token").agg(F.sum("mass").alias("mass"), F.sum("lower").alias("lower")).toPandas()
-    mass, lower = np.zeros(len(words.counts)), np.zeros(len(words.counts))
-    mass[sums["token"]], lower[sums["token"]] = sums["mass"], sums["lower"]
-    weights = spark.sparkContext.broadcast(backoff(words.counts, mass, lower))
+    asks = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+    asked = blocks.mapInArrow(_by_row(ask_counts, asks), "part long, block long, keys binary, counts binary")
+    answers = stored(asked.groupBy("part").applyInArrow(add_counts, "part long, block long, counts binary, often array<long>"), "sequence-counts")
+
+    often = np.zeros(4 * _COUNTS, np.int64)
+    for at, n in answers.filter("block is null").select(F.posexplode("often")).groupBy("pos").agg(F.sum("col")).collect():
+        often[at] = n
+    model = Model(n_training, often.reshape(4, _COUNTS)[:LONGEST])
+
+    def ask_following(row: dict) -> Iterator[tuple]:
+        block, counts, own, outside = _counted(row)
+        mass, lower = model.following(block, counts, own, outside)
+        asked = model.asked(block, counts)
+        sent = np.flatnonzero(asked | (mass > 0))
+        keys, mass, lower, asked = block.keys[sent], mass[sent].view("<u8"), lower[sent].view("<u8"), asked[sent]
+        for part, of in by_partition(keys):
+            yield part, row["block"], packed(np.diff(keys[of], prepend=np.uint64(0))), packed(asked[of]), packed(mass[of]), packed(lower[of])
+
+    def add_following(asked: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpacked(k), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        ends = np.cumsum([len(k) for k in keys])
+        wanted = [place[e - len(k) : e][unpacked(a) > 0] for k, e, a in zip(keys, ends, asked.column("asked").to_pylist())]
+        sums = {}
+        for name in ("mass", "lower"):
+            given = np.concatenate([unpacked(v).view("<f8") for v in asked.column(name).to_pylist()])
+            total = np.bincount(place, given, len(distinct))
+            sums[name] = pa.array([packed(total[w].view("<u8")) for w in wanted], pa.binary())
+        return pa.table({"part": asked.column("part"), "block": asked.column("block"), **sums})
+
+    def together(answers: DataFrame, name: str, *columns: str) -> DataFrame:
+        return answers.groupBy("block").agg(F.collect_list(F.struct("part", *columns)).alias(name))
+
+    counted = blocks.join(together(answers.filter("block is not null"), "counted", "counts"), "block")
+    asks = pa.schema([("part", pa.int64()), ("block", pa.int64()), *((name, pa.binary()) for name in ("keys", "asked", "mass", "lower"))])
+    asked = counted.mapInArrow(_by_row(ask_following, asks), "part long, block long, keys binary, asked binary, mass binary, lower binary")
+    sums = stored(asked.groupBy("part").applyInArrow(add_following, "part long, block long, mass binary, lower binary"), "history-sums")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, (total, back) = shared.value, weights.value
-        rare_tokens = int(words.counts[words.rare])
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                block = _read_block(row, words)
-                found = np.concatenate([unpacked(a["counts"]) for a in sorted(row["answers"], key=lambda a: a["part"])]).astype(np.int64)
-                by_key = np.empty_like(found)
-                by_key[block.order] = found
-                each = by_key[block.place]
-                pair, rare = each[: len(block.tokens)], each[len(block.tokens) :]
-                share = pair * discounts[np.minimum(pair, DISCOUNTED + 1)] / total[block.before]
-                likely = np.log10(np.where(pair > 0, share, back[block.before] * words.alone[block.tokens]))
-                likely[block.is_rare] += np.log10((rare + 0.5) / (rare_tokens + 0.5 * (words.rare_words + 1)))
-                count = words.counts[block.tokens]
-                count[block.is_rare] = rare
-                base = np.log10((count + 0.5) / (words.tokens + 0.5 * (words.types + 1)))
-                sums = [np.add.reduceat(v, block.starts) for v in ((count > 0).astype(np.int64), base, likely)]
+                block, counts, _, _ = _counted(row)
+                asked = model.asked(block, counts)
+                mass, lower = np.zeros(len(counts)), np.zeros(len(counts))
+                if asked.any():
+                    # Partitions answer in the order of keys, and only for what was asked.
+                    mass[asked], lower[asked] = (_joined(row["sums"], name).view("<f8") for name in ("mass", "lower"))
+                alone = counts[block.place[0]]
+                each = ((alone > 0).astype(np.int64), np.log10(model.alone(alone)), np.log10(model.probabilities(block, counts, mass, lower)))
+                known, base, likely = (np.add.reduceat(v, block.starts) for v in each)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["sizes"], pa.int64()), pa.array(sums[0]),
-                     pa.array(np.full(len(row["sizes"]), words.tokens)), pa.array(sums[1]), pa.array(sums[2])],
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["sizes"], pa.int64()), pa.array(known),
+                     pa.array(np.full(len(known), model.tokens)), pa.array(base), pa.array(likely)],
                     ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    answered = answers.filter("block is not null").groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
-    return blocks.join(answered, "block").mapInArrow(
+    return counted.join(together(sums, "sums", "mass", "lower"), "block", "left").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

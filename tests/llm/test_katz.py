@@ -1,9 +1,11 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barwise.llm import katz
 from barwise.llm.runtime import ready
@@ -17,55 +19,68 @@ def corpus():
     return [(i, t, i % 4 != 1, "x") for i, t in enumerate(texts)] + [(None, "w1 w2", True, "x"), (5, texts[5], False, None)]
 
 
-def by_definition(rows, size):
+def by_definition(rows):
     """Scores straight from the formulas, with the model in dictionaries."""
-    split = [(t or "").encode().lower().split() for _, t, _, _ in rows]
-    trained = [w for w, r in zip(split, rows) if r[2]]
-    counts = Counter(w for ws in trained for w in ws)
-    fitting = [n for n in set(counts.values()) if sum(c >= n for c in counts.values()) <= size]
-    known = {w for w, c in counts.items() if fitting and c >= min(fitting)}
-    rare = {w: c for w, c in counts.items() if w not in known}
-    kinds = [*known, "END", "RARE"]
-    kind = lambda w: w if w in known else "RARE"
-    single = Counter({w: counts[w] for w in known}) + Counter(END=len(trained), RARE=sum(rare.values()))
-    n = sum(single.values())
-    alone = {k: (single[k] + 0.5) / (n + 0.5 * len(kinds)) for k in kinds}
-    pairs = Counter(p for ws in trained for p in zip(["END", *map(kind, ws)], [*map(kind, ws), "END"]))
-    seen = np.bincount([min(c, 7) for c in pairs.values()] or [0], minlength=8)
-    d = katz.good_turing(seen)
-    model = {}
-    for h in kinds:
-        after = {w: c * d[min(c, 6)] for (g, w), c in pairs.items() if g == h}
-        total = single[h] if single[h] - sum(after.values()) > 1e-9 * single[h] else single[h] + 1
-        if len(after) == len(kinds):
-            total = sum(after.values())
-        left = 1 - sum(after.values()) / total if after else 1
-        weight = left / (1 - sum(alone[w] for w in after)) if len(after) < len(kinds) else 0
-        model[h] = {w: after[w] / total if w in after else weight * alone[w] for w in kinds}
-        assert math.isclose(sum(model[h].values()), 1)
+    split = [[*(t or "").encode().lower().split(), "END"] for _, t, _, _ in rows]
+    lengths = range(1, katz.LONGEST + 1)
+    ending = lambda ws, n: [tuple((["START"] * (n - 1) + ws)[i : i + n]) for i in range(len(ws))]
+    counts = {n: Counter(s for ws, r in zip(split, rows) if r[2] for s in ending(ws, n)) for n in lengths}
+    d = {n: katz.good_turing(np.bincount([min(c, 7) for c in counts[n].values()] or [0], minlength=8)) for n in lengths}
+    n_tokens = sum(counts[1].values())
+    alone = lambda w: (counts[1][(w,)] + 0.5) / (n_tokens + 0.5 * (len(counts[1]) + 1))
+    after = {}
+    for n in lengths[1:]:
+        for s, c in counts[n].items():
+            after.setdefault(s[:-1], {})[s[-1]] = (c, c * d[n][min(c, 6)])
+
+    @cache
+    def weights(h):
+        total, mass = (sum(x) for x in zip(*after[h].values()))
+        total += total - mass <= 1e-9 * total
+        return total, (1 - mass / total) / (1 - sum(likely(h[1:], w) for w in after[h]))
+
+    @cache
+    def likely(h, w):
+        if not h:
+            return alone(w)
+        if h not in after:
+            return likely(h[1:], w)
+        return after[h][w][1] / weights(h)[0] if w in after[h] else weights(h)[1] * likely(h[1:], w)
+
+    words = [s[0] for s in counts[1]]
+    for h in [*after][:50]:
+        # The words of training and one unseen word.
+        assert math.isclose(sum(likely(h, w) for w in [*words, "UNSEEN"]), 1)
     scores = []
     for ws in split:
-        score = sum(math.log10(model[h][w]) for h, w in zip(["END", *map(kind, ws)], [*map(kind, ws), "END"]))
-        score += sum(math.log10((rare.get(w, 0) + 0.5) / (sum(rare.values()) + 0.5 * (len(rare) + 1))) for w in ws if w not in known)
-        tokens = [counts[w] for w in ws] + [len(trained)]
-        base = sum(math.log10((c + 0.5) / (n + 0.5 * (len(counts) + 2))) for c in tokens)
-        scores.append((len(tokens), sum(c > 0 for c in tokens), n, base, score))
+        score = sum(math.log10(likely(s[:-1], s[-1])) for s in ending(ws, katz.LONGEST))
+        scores.append((len(ws), sum((w,) in counts[1] for w in ws), n_tokens, sum(math.log10(alone(w)) for w in ws), score))
     return scores
 
 
-@pytest.mark.parametrize("size, block, part", [(1 << 18, 1 << 21, 3_000_000), (12, 500, 400)])
-def test_scores_equal_the_definition(spark, monkeypatch, size, block, part):
-    for name, value in (("VOCABULARY", size), ("TOKENS_PER_BLOCK", block), ("TOKENS_PER_PARTITION", part)):
+@pytest.mark.parametrize("block, part", [(1 << 20, 1_500_000), (500, 400)])
+def test_scores_equal_the_definition(spark, monkeypatch, block, part):
+    for name, value in (("TOKENS_PER_BLOCK", block), ("TOKENS_PER_PARTITION", part)):
         monkeypatch.setattr(katz, name, value)
     rows = corpus()
     df = ready(spark).createDataFrame(rows, "doc_id long, text string, training boolean, block string")
     got = sorted(((r[0] if r[0] is not None else -1, *r[1:]) for r in katz.score_documents(df, "training").collect()), key=str)
-    expected = sorted(((r[0] if r[0] is not None else -1, *s) for r, s in zip(rows, by_definition(rows, size))), key=str)
+    expected = sorted(((r[0] if r[0] is not None else -1, *s) for r, s in zip(rows, by_definition(rows))), key=str)
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert g == pytest.approx(e, rel=1e-9)
 
 
+def test_pairs_of_many_words_are_learned(spark):
+    words = [f"w{i}" for i in range(300_000)]
+    learned = [" ".join(words[i : i + 1000]) for i in range(0, len(words), 1000)]
+    rows = [(i, text, True) for i, text in enumerate(learned * 2)] + [(-1, learned[7], False), (-2, " ".join(reversed(words[7000:8000])), False)]
+    scores = katz.score_documents(ready(spark).createDataFrame(rows, "doc_id long, text string, training boolean"), "training")
+    known, turned = (r.score for r in scores.filter("doc_id < 0").orderBy(F.desc("doc_id")).collect())
+    # Each text begins twice among 600, and each word is followed by the next one both times.
+    assert known == pytest.approx(math.log10(2 / 601) + 1000 * math.log10(2 / 3)) and turned < -5000
+
+
 def test_empty_tables(spark):
     schema = "doc_id long, text string, training boolean"
     assert katz.score_documents(ready(spark).createDataFrame([], schema), "training").count() == 0
