@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from barwise.llm.runtime import arrow_batches, stored
 
-LONGEST = 2
+LONGEST = 3
 DISCOUNTED = 5
 TOKENS_PER_BLOCK = 1 << 20
 TOKENS_PER_PARTITION = 1_500_000
