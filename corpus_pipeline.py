@@ -29,18 +29,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
+    """One row of each near-duplicate group: that with the smallest id.
 
-    Repeated rows become one. Documents without an id stay if a document
-    without an id stands alone; equal texts among them become one.
+    Rows are compared one by one, also where an id repeats or is missing. A row
+    without an id stays only if no row of its group has one; among rows of the
+    same id, a hash of the text decides.
     """
     ready(spark)
-    found = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    docs = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    # Where no id comes twice, which the narrow table tells, texts need not move again.
-    repeated = not found.groupBy("doc_id").count().filter("count > 1").isEmpty()
-    return docs.dropDuplicates(["doc_id", "text"]) if repeated else docs
+    # Written once, so that a row keeps its number.
+    rows = stored(docs.withColumns({"row_id": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")}), "numbered")
+    found = simhash.near_duplicates(rows, shingle_words=4, max_bits=4, doc_id="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row_id"))
+    kept = rows.select("row_id", "doc_id", "text_hash").join(found, "row_id").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,15 @@ def test_stages_take_effect(spark, data_dir):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(ids[2])
 
 
+def test_rows_of_one_id_are_compared_one_by_one(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(300)) for name in ("a", "b", "c"))
+    rows = [(3, first), (7, first + " end"), (7, second), (8, third), (8, third), (None, first), (None, second.upper()), (None, "alone"), (9, first)]
+    docs = ready(spark).createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(first, 3), ("alone", None), (second, 7), (third, 8)]
+
+
 def test_empty_table(spark, data_dir):
     docs = ready(spark).createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
