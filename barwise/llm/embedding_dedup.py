@@ -6,8 +6,9 @@ part, and it takes one tree of many to bring them together. Vectors are
 compared within the leaves, verified pairs are united, and the members of each
 united set are compared once more to count their direct links.
 
-The trees are fitted on at most ``SAMPLE_ROWS`` vectors, chosen by a hash of
-their id; every vector is then sent through every tree. Equal vectors count as
+Vectors of each length have trees of their own, fitted on at most
+``SAMPLE_ROWS`` of them, chosen by a hash of their id; every vector is then sent
+through every tree of its length. Lengths with few vectors need no trees. Equal vectors count as
 one until the end, and large groups are cut up without parting any pair.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barwise.llm.graph import connected_components, in_slices, join_sets
 from barwise.llm.runtime import stored
-from barwise.llm.vectors import by_group, directions, matrix, usable
+from barwise.llm.vectors import by_group, directions, lengths, matrix, usable
 
 SAMPLE_ROWS = 20_000
 TREES = 8
@@ -61,16 +62,24 @@ def leaves_of(vectors: np.ndarray, tree: Tree, levels: int) -> tuple[np.ndarray,
     return rows, node
 
 
-def _leaves(vector: str, trees: list[Tree], levels: int) -> Column:
-    """All leaves of all trees that each vector reaches, as numbers."""
+def _leaves(vector: str, forests: dict[int, tuple[int, list[Tree]]]) -> Column:
+    """All leaves that each vector reaches in the trees for its length (levels and trees), as numbers; 0 where there are none."""
 
     @F.arrow_udf("array<long>")
     def route(column: pa.Array) -> pa.Array:
-        vectors = directions(matrix(column))
-        found = [leaves_of(vectors, tree, levels) for tree in trees]
-        rows = np.concatenate([r for r, _ in found])
-        leaves = np.concatenate([leaf * len(trees) + i for i, (_, leaf) in enumerate(found)])
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(vectors)))])
+        sizes, found = lengths(column), [(np.zeros(0, np.int64),) * 2]
+        for length in np.unique(sizes).tolist():
+            at = np.flatnonzero(sizes == length)
+            if length not in forests:
+                found.append((at, np.zeros(len(at), np.int64)))
+                continue
+            levels, trees = forests[length]
+            vectors = directions(matrix(column.take(pa.array(at))))
+            for i, tree in enumerate(trees):
+                reached, leaf = leaves_of(vectors, tree, levels)
+                found.append((at[reached], leaf * len(trees) + i))
+        rows, leaves = (np.concatenate(x) for x in zip(*found))
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(column)))])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(leaves[np.argsort(rows, kind="stable")]))
 
     return route(vector)
@@ -81,7 +90,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row.
 
-    Only vectors of the same label are compared; a null label, and vectors
+    Only vectors of the same label and length are compared; a null label, and vectors
     without a direction, link with nothing. Repeated rows count as vectors of
     their own that link with each other.
     """
@@ -89,11 +98,12 @@ def near_duplicate_vectors(
     able = usable(rows.filter("label is not null and vec_id is not null"), "vector")
     distinct = stored(able.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
 
-    n = distinct.count()
-    levels = max(0, min(math.ceil(math.log2(max(n, 1) / LEAF_ROWS)), int(math.log2(SAMPLE_ROWS / 16))))
-    share = F.pmod(F.xxhash64("node"), F.lit(n // SAMPLE_ROWS + 1)) == 0
-    sample = distinct.filter(share).select("vector").limit(SAMPLE_ROWS).toArrow().column(0).combine_chunks()
-    trees = [grow_tree(directions(matrix(sample)), levels, seed) for seed in range(TREES)] if n else []
+    forests = {}
+    for length, n in distinct.groupBy(F.size("vector")).count().filter(F.col("count") > LEAF_ROWS).collect():
+        levels = min(math.ceil(math.log2(n / LEAF_ROWS)), int(math.log2(SAMPLE_ROWS / 16)))
+        share = F.pmod(F.xxhash64("node"), F.lit(n // SAMPLE_ROWS + 1)) == 0
+        sample = distinct.filter((F.size("vector") == length) & share).select("vector").limit(SAMPLE_ROWS).toArrow().column(0).combine_chunks()
+        forests[length] = levels, [grow_tree(directions(matrix(sample)), levels, seed) for seed in range(TREES)]
 
     @by_group
     def link(group: pa.RecordBatch) -> pa.RecordBatch:
@@ -122,8 +132,9 @@ def near_duplicate_vectors(
     def grouped(df: DataFrame, *columns: str) -> DataFrame:
         return df.select("group", *columns).repartition("group").sortWithinPartitions("group")
 
-    reached = distinct.select("node", "label", "vector", F.explode(_leaves("vector", trees, levels) if n else F.array(F.lit(0))).alias("leaf"))
-    met = in_slices(reached, ["label", "leaf"], "node", LARGEST_GROUP).withColumn("group", F.xxhash64("label", "leaf", "low", "high"))
+    reached = distinct.select("node", "label", "vector", F.size("vector").alias("length"), F.explode(_leaves("vector", forests)).alias("leaf"))
+    met = in_slices(reached, ["label", "length", "leaf"], "node", LARGEST_GROUP)
+    met = met.withColumn("group", F.xxhash64("label", "length", "leaf", "low", "high"))
     components = stored(connected_components(grouped(met, "node", "vector").mapInArrow(link, "a long, b long"), "a", "b"), "vector-components")
 
     whole = components.union(components.select(F.col("component").alias("node"), "component").distinct())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.runtime import stored
-from barwise.llm.vectors import directions, matrix, usable
+from barwise.llm.vectors import directions, lengths, matrix, usable
 
 QUERIES_PER_BLOCK = 2048
 CANDIDATES_PER_BLOCK = 4096
@@ -69,7 +69,7 @@ def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` nearest candidates by cosine.
 
-    A query's own id is no candidate. Rows without an id or without a direction
+    A query's own id is no candidate, nor are vectors of another length. Rows without an id or without a direction
     take no part; a query id that comes more than once is asked once.
     """
 
@@ -87,9 +87,12 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, vec_id
 
     def tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         ids = [t.column("vec_id").to_numpy() for t in (asked, offered)]
-        vectors = [matrix(t.column("vector").combine_chunks()) for t in (asked, offered)]
-        same = len(ids[0]) and len(ids[1]) and vectors[0].shape[1] == vectors[1].shape[1]
-        found = nearest_in_block(ids[0], vectors[0], ids[1], vectors[1], k) if same else []
+        vectors = [t.column("vector").combine_chunks() for t in (asked, offered)]
+        sizes = [lengths(v) for v in vectors]
+        found = []
+        for length in np.intersect1d(*sizes):
+            (query_ids, q), (others, c) = ((i[s == length], matrix(v.filter(pa.array(s == length)))) for i, v, s in zip(ids, vectors, sizes))
+            found += nearest_in_block(query_ids, q, others, c, k)
         columns = zip(*found) if found else ([], [], [])
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 

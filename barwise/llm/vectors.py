@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +15,20 @@ def usable(df: DataFrame, vector: str) -> DataFrame:
     """Rows whose ``vector`` (then an array of doubles) has a direction.
 
     Vectors that are null, empty, all zero or hold null or non-finite
-    components are left out, and so are those of another length than most.
+    components are left out. Those that stay may differ in length; only vectors
+    of one length can be compared.
     """
     doubles = df.withColumn(vector, F.col(vector).cast("array<double>"))
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    pointing = doubles.filter(~bad & F.exists(vector, lambda x: x != 0))
-    lengths = pointing.groupBy(F.size(vector).alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return pointing.filter(F.size(vector) == (lengths["length"] if lengths else 0))
+    return doubles.filter(~bad & F.exists(vector, lambda x: x != 0))
+
+
+def lengths(column: pa.Array) -> np.ndarray:
+    return pc.list_value_length(column).to_numpy(zero_copy_only=False)
 
 
 def matrix(column: pa.Array) -> np.ndarray:
-    """One row per vector."""
+    """One row per vector; all have the same length."""
     return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 

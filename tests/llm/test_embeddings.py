@@ -60,6 +60,18 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, block):
     assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in got} == expected
 
 
+def test_each_length_is_compared_within_itself(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LEAF_ROWS", 30)
+    rows = vectors()[:-1]
+    short = [(5000 + i, [1.0, float(i // 2), 0.5], 0, "x", 1) for i in range(8)]
+    frames = [ready(spark).createDataFrame(r, SCHEMA) for r in (rows, short, rows + short)]
+    links = [{tuple(r) for r in embedding_dedup.near_duplicate_vectors(df, 0.999).collect()} for df in frames]
+    assert {r[0]: r[1] for r in links[1]} == {5000 + i: 1 for i in range(8)}
+    assert links[2] == links[0] | links[1]
+    near = nearest.nearest_neighbours(frames[1], frames[2], 1).collect()
+    assert {r.query_id: r.vec_id for r in near} == {5000 + i: 5000 + (i ^ 1) for i in range(8)}
+
+
 def test_empty_tables(spark):
     df = ready(spark).createDataFrame([], SCHEMA)
     assert embedding_dedup.near_duplicate_vectors(df, 0.98).count() == 0
