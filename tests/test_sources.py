@@ -121,3 +121,11 @@ def test_csv_files_read_by_header_name(spark, tmp_path):
         ("XYZ", dt.date(2025, 1, 2)): (3.5, 7),
     }
     assert [(r["ticker"], r["line_number"]) for r in rejects.collect()] == [("ABC", 5)]
+
+
+def test_a_volume_too_large_for_a_long_is_missing(spark):
+    # Made-up volumes beyond what a long and a decimal hold.
+    records = [f'{{"date":"2025-01-0{day}T00:00:00.000Z","close":1,"volume":{volume}}}' for day, volume in ((2, 10**25), (3, 10**45), (6, "12.0"))]
+    row = (1, "ABC", dt.date(2024, 1, 1), dt.date(2025, 1, 6), T0, 200, f"[{','.join(records)}]")
+    found = payloads.bars_from_json(spark.createDataFrame([row], PRICE_PAYLOADS))
+    assert sorted((r.date.day, r.close, r.volume) for r in found.collect()) == [(2, 1.0, None), (3, 1.0, None), (6, 1.0, 12)]

@@ -121,3 +121,15 @@ def test_an_alert_batch_that_failed_between_its_tables_is_repeated(spark, split_
     dates = bars.selectExpr("date as as_of").filter(bars.date >= first).distinct()
     expected = jobs.daily.alert_backfill(bars, jobs.listings(spark, source), dates).select(*final.columns)
     assert failed and sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_streams_read_a_feed_that_is_a_single_file(spark, tmp_path):
+    source = f"{data_root()}/sf0.001"
+    bars = jobs.stream_bar_upsert_job(spark, source, out_dir=str(tmp_path / "bars"))
+    assert_same_rows(bars, duck_connection(source), oracle_queries()["merge_bar_deliveries"])
+    history = jobs.stream_signal_history_job(spark, source, out_dir=str(tmp_path / "history"))
+    assert_same_rows(history, duck_connection(source), oracle_queries()["stream_signal_history"])
+    alerts = jobs.stream_alert_events_job(spark, source, out_dir=str(tmp_path / "alerts"))
+    first = jobs.feed(spark, source).agg({"date": "min"}).first()[0]
+    expected = jobs.alert_backfill_job(spark, source, start=first)
+    assert sorted(map(tuple, alerts.collect()), key=str) == sorted(map(tuple, expected.select(*alerts.columns).collect()), key=str)
