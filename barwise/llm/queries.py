@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm import byte_bpe, embedding_dedup, katz, line_quality, nearest, packing, secrets, simhash, token_files, units, warc
+from barwise.llm import byte_bpe, embedding_dedup, first_fit, katz, line_quality, nearest, packing, phrases, secrets, simhash, token_files, units, warc
 from barwise.llm.runtime import scratch_path, stored, table, tokenizer_file
 
 
@@ -86,6 +86,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces, capacity=2048)
 
 
+def documents_without_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens or a smaller power of two: the place of every piece."""
+    ids = units.file_token_ids("text", tokenizer_file("byte_bpe_50k.json"), last_id=1)
+    pieces = first_fit.pack_documents(table(spark, data_dir, "documents").select("doc_id", ids.alias("ids")), capacity=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
 def _fold(column: str = "doc_id") -> Column:
     return F.crc32(F.col(column).cast("string")) % 5
 
