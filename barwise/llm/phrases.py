@@ -1,17 +1,18 @@
 """Find word sequences that belong together: phrases whose words come together more often than apart.
 
-Phrases are mined as Toivonen proposed. A sample of the documents proposes
-phrases that may be frequent. One pass over all documents then counts these and
-their border, which is every phrase that was not proposed although its parts
-(all but its last word, all but its first) were. All single words belong to the
-border. Where a phrase of the border turns out to be frequent, the sample has
-missed it: it joins the proposed ones, and a further pass counts the border that
-it opens. Once no phrase does, every frequent phrase has been counted exactly.
-
-Tasks know the proposed phrases as a bitmap of fixed size, set by hash. A phrase
-that shares its place with a proposed one is merely counted too, so counts stay
-exact however full the bitmap is. Only candidates leave a task, counted within
-blocks of documents.
+Phrases are mined as Toivonen proposed. A sample of the text proposes phrases
+that may be frequent. One pass over all text then counts these and their border,
+which is every phrase that was not proposed although its parts (all but its last
+word, all but its first) were. All single words belong to the border. Where a
+phrase of the border turns out to be frequent, the sample has missed it: it joins
+the proposed ones, and a further pass counts the border that it opens. Once no
+phrase does, no frequent phrase can have been left out.
+
+Texts are split once and stored as blocks of word numbers. These passes count
+phrases by hashes that get longer with the number of words, and tasks know the
+proposed ones as a bitmap of fixed size. A phrase that shares a hash or a place
+with another one is merely counted too. The last pass counts what reached the
+threshold by its words, which settles the exact numbers.
 """
 
 from __future__ import annotations
@@ -25,19 +26,20 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from barwise.llm.katz import followed
-from barwise.llm.runtime import stored
+from barwise.llm.katz import followed, packed, unpacked
+from barwise.llm.runtime import arrow_batches, shuffles_freed, stored
 
 SAMPLE_SHARE = 0.1
+# Words that are drawn into the sample together.
+STRETCH = 1 << 10
 # The sample proposes what reaches this part of the count that it would need there on average.
-CAUTION = 0.7
-WORDS_PER_BLOCK = 1 << 21
+CAUTION = 1.0
+WORDS_PER_BLOCK = 1 << 20
 BYTES_PER_SLICE = 1 << 24
-# The bitmap has a 64-bit word for each value of a key's upper bits.
-BITMAP_WORDS = 1 << 21
-_UPPER = np.uint64(65 - BITMAP_WORDS.bit_length())
+# The upper bits of a key are its place in the bitmap.
+BITMAP_BITS = 27
+_PLACE = np.uint64(64 - BITMAP_BITS)
 
 # Characters that end a piece of text; no phrase reaches over them. Tabs are spaces.
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -59,7 +61,7 @@ def words_and_ends(text: bytes) -> Iterator[list[bytes]]:
 class _Numbers(dict):
     """Numbers of one group's words, given out in the order in which all groups of a block first use them."""
 
-    def __init__(self, group: str, names: list[bytes], groups: list[str]):
+    def __init__(self, group: int, names: list[bytes], groups: list[int]):
         super().__init__({_END: 0})
         self.group, self.names, self.groups = group, names, groups
 
@@ -70,159 +72,162 @@ class _Numbers(dict):
         return number
 
 
-class Block:
-    """The words of some documents as numbers; 0 stands between pieces."""
+_BLOCK = pa.schema([("size", pa.int64()), ("words", pa.binary()), ("names", pa.binary()), ("of_group", pa.binary()), ("groups", pa.list_(pa.string()))])
 
-    def __init__(self):
-        self.names, self.groups, self.numbers = [b""], [""], {}
-        self.parts, self.size = [np.zeros(1, np.uint32)], 0
 
-    def add(self, group: str, text: bytes) -> None:
-        if group not in self.numbers:
-            self.numbers[group] = _Numbers(group, self.names, self.groups)
-        number = self.numbers[group].__getitem__
-        for words in words_and_ends(text):
-            self.parts.append(np.fromiter(map(number, words), np.uint32, len(words)))
-            self.size += len(words)
-        self.parts.append(np.zeros(1, np.uint32))
+def _blocks(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[pa.RecordBatch]:
+    """(group, text) rows as blocks of at least ``most_words`` words, but for the last.
 
+    ``words`` has a number for each word, 0 between pieces of text. Equal words
+    of different groups have different numbers.
+    """
 
-def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return bitmap[keys >> _UPPER] >> (keys & np.uint64(63)) & np.uint64(1) > 0
+    def rows() -> Iterator[tuple]:
+        names, of_group, numbers, parts, size = [b""], [0], {}, [], 0
 
+        def block() -> tuple:
+            return size, packed(np.concatenate(parts)), b" ".join(names), packed(np.array(of_group)), list(numbers)
 
-class Phrases:
-    """The distinct phrases of one length in a block.
+        for batch in batches:
+            for group, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if group not in numbers:
+                    numbers[group] = _Numbers(len(numbers), names, of_group)
+                number = numbers[group].__getitem__
+                for words in words_and_ends(text):
+                    parts.append(np.fromiter(map(number, words), np.uint32, len(words)))
+                    size += len(words)
+                parts.append(np.zeros(1, np.uint32))
+                if size >= most_words:
+                    yield block()
+                    names, of_group, numbers, parts, size = [b""], [0], {}, [], 0
+        if numbers:
+            yield block()
 
-    ``place`` has the number of the phrase that begins at each word, 0 for none.
-    Phrase ``i`` is phrase ``prefix[i]`` of the length before and word ``last[i]``.
-    """
+    yield from arrow_batches(rows(), _BLOCK, most_rows=1)
+
+
+class Block:
+    def __init__(self, row: dict):
+        self.words, self.of_group = unpacked(row["words"]).astype(np.uint32), unpacked(row["of_group"]).astype(np.uint32)
+        self.names, self.groups = row["names"].split(b" "), row["groups"]
+        seeds = [xxhash.xxh64_intdigest(group) for group in self.groups]
+        self.keys = np.array([xxhash.xxh64_intdigest(word, seeds[group]) for word, group in zip(self.names, self.of_group.tolist())], np.uint64)
 
-    def __init__(self, place: np.ndarray, prefix: np.ndarray, last: np.ndarray, keys: np.ndarray, counts: np.ndarray):
-        self.place, self.prefix, self.last, self.keys, self.counts = place, prefix, last, keys, counts
-        self.fresh = np.ones(len(keys), bool)
 
-    def members(self, bitmap: np.ndarray | None) -> np.ndarray:
-        found = np.ones(len(self.keys), bool) if bitmap is None else in_bitmap(bitmap, self.keys)
-        found[0] = False
-        return found
+def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys >> _PLACE
+    return bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) > 0
 
 
-def phrases_of(block: Block, longest: int, proposed: np.ndarray | None = None, earlier: np.ndarray | None = None) -> Iterator[Phrases]:
-    """Phrases of one word, two words and so on whose parts are ``proposed`` (None: all phrases).
+def candidates(words: np.ndarray, keys: np.ndarray, longest: int, proposed: np.ndarray | None = None,
+               earlier: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where phrases of one word, two words and so on begin whose parts are ``proposed`` (None: all), and their keys.
 
-    Those that had their parts among the ``earlier`` proposed ones already are not ``fresh``.
+    Phrases whose parts were among the ``earlier`` proposed ones already are left out.
     """
-    words = np.concatenate([*block.parts, np.zeros(longest, np.uint32)])
-    seeds = {group: xxhash.xxh64_intdigest(group) for group in block.numbers}
-    keys = np.array([xxhash.xxh64_intdigest(w, seeds.get(g, 0)) for w, g in zip(block.names, block.groups)], np.uint64)
-    numbers = np.arange(len(keys))
-    found = Phrases(words.astype(np.int64), np.zeros_like(numbers), numbers, keys, np.bincount(words, minlength=len(keys)))
-    found.fresh[:] = earlier is None
-    found.fresh[0] = False
-    yield found
-    for length in range(2, longest + 1):
-        member = found.members(proposed)
-        begins = np.flatnonzero(member[found.place[:-1]] & member[found.place[1:]])
-        pairs = found.place[begins] << 32 | words[begins + length - 1]
-        distinct, first, inverse, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
-        place = np.zeros(len(words), np.int64)
-        place[begins] = inverse + 1
-        prefix, last = (np.append(0, part) for part in (distinct >> 32, distinct & 0xFFFFFFFF))
-        longer = Phrases(place, prefix, last, followed(found.keys[prefix], keys[last]), np.append(0, counts))
-        if earlier is not None:
-            known = found.members(earlier)
-            longer.fresh[1:] = ~(known[prefix[1:]] & known[found.place[begins[first] + 1]])
-        longer.fresh[0] = False
-        found = longer
-        yield found
-
-
-def _by_block(batches: Iterator[pa.RecordBatch], rows_of: Callable[[Block], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
-    """Gather (group, text) rows into blocks of at least ``WORDS_PER_BLOCK`` words, but for the last."""
-    block = Block()
-    for batch in batches:
-        for group, text in zip(*(column.to_pylist() for column in batch.columns)):
-            block.add(group, text)
-            if block.size >= WORDS_PER_BLOCK:
-                yield from rows_of(block)
-                block = Block()
-    if block.numbers:
-        yield from rows_of(block)
-
-
-def _sampled_keys(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def rows_of(block: Block) -> Iterator[pa.RecordBatch]:
-        for phrases in phrases_of(block, longest):
-            yield from pa.table({"key": phrases.keys[1:].view(np.int64), "count": phrases.counts[1:]}).to_batches(1 << 16)
-
-    return lambda batches: _by_block(batches, rows_of)
-
-
-def _counts(longest: int, proposed: Broadcast, earlier: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of the fresh candidates; the first pass counts each group's words together as the empty phrase."""
-
-    def rows_of(block: Block) -> Iterator[pa.RecordBatch]:
-        names = texts = pa.array(block.names, pa.binary()).cast(pa.string())
-        groups = pa.array(block.groups, pa.string()).dictionary_encode()
-        for n, phrases in enumerate(phrases_of(block, longest, proposed.value, earlier and earlier.value)):
-            if n:
-                texts = pc.binary_join_element_wise(texts.take(pa.array(phrases.prefix)), names.take(pa.array(phrases.last)), " ")
-                groups = groups.take(pa.array(phrases.prefix))
-            elif not earlier:
-                of_group = np.bincount(groups.indices.to_numpy(), np.where(phrases.fresh, phrases.counts, 0)).astype(np.int64)
-                yield pa.record_batch([groups.dictionary, pa.array([""] * len(of_group)), pa.array(of_group)], ["group", "phrase", "count"])
-            fresh = pa.array(np.flatnonzero(phrases.fresh))
-            rows = {"group": groups.take(fresh).dictionary_decode(), "phrase": texts.take(fresh), "count": phrases.counts[phrases.fresh]}
-            yield from pa.table(rows).to_batches(1 << 16)
-
-    return lambda batches: _by_block(batches, rows_of)
-
-
-def _bitmap(keys: DataFrame) -> np.ndarray:
+    begins = np.flatnonzero(words)
+    of_word = keys[words]
+    found = of_word[begins]
+    new = np.full(len(begins), earlier is None)
+    for length in range(1, longest + 1):
+        yield begins[new], found[new]
+        if length == longest:
+            return
+        member = np.ones(len(begins), bool) if proposed is None else in_bitmap(proposed, found)
+        known = member if earlier is None else in_bitmap(earlier, found)
+        # Both parts of a longer phrase are here, one word apart.
+        pair = np.flatnonzero(member[:-1] & member[1:] & (np.diff(begins) == 1))
+        new = np.ones(len(pair), bool) if earlier is None else ~(known[pair] & known[pair + 1])
+        begins = begins[pair]
+        found = followed(found[pair], of_word[begins + length])
+
+
+def _key_counts(longest: int, bits: int, share: float = 1.0, proposed: Broadcast | None = None, earlier: Broadcast | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often the upper ``bits`` of candidates' keys come in each block, or in a sample of its stretches."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = Block(row)
+                words = block.words
+                if share < 1:
+                    drawn = np.random.default_rng(len(words)).random(len(words) // STRETCH + 1) < share
+                    words = np.where(np.repeat(drawn, STRETCH)[: len(words)], words, 0)
+                for _, found in candidates(words, block.keys, longest, proposed and proposed.value, earlier and earlier.value):
+                    found = np.sort(found >> np.uint64(64 - bits))
+                    first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+                    counts = np.diff(first, append=len(found))
+                    yield from pa.table({"key": found[first].view(np.int64), "count": counts}).to_batches(1 << 16)
+
+    return count
+
+
+def _exact_counts(longest: int, frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Phrases whose keys are ``frequent`` with their counts in each block; each group's words together as the empty phrase."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = Block(row)
+                words, of_group = block.words, block.of_group
+                names, groups = pa.array(block.names, pa.binary()).cast(pa.string()), pa.array(block.groups, pa.string())
+                totals = np.bincount(of_group[words[words > 0]], minlength=len(groups))
+                yield pa.record_batch([groups, pa.array([""] * len(groups)), pa.array(totals)], ["group", "phrase", "count"])
+                for length, (begins, found) in enumerate(candidates(words, block.keys, longest, frequent.value), 1):
+                    kept = in_bitmap(frequent.value, found)
+                    begins, found = begins[kept], found[kept]
+                    order = np.argsort(found)
+                    begins, found = begins[order], found[order]
+                    # Different phrases of one key are told apart by their words.
+                    differs = found[1:] != found[:-1]
+                    for i in range(length):
+                        word = words[begins + i]
+                        differs |= word[1:] != word[:-1]
+                    first = np.flatnonzero(np.append(True, differs)[: len(found)])
+                    at = begins[first]
+                    texts = pc.binary_join_element_wise(*(names.take(pa.array(words[at + i])) for i in range(length)), " ")
+                    rows = {"group": groups.take(pa.array(of_group[words[at]])), "phrase": texts, "count": np.diff(first, append=len(found))}
+                    yield from pa.table(rows).to_batches(1 << 16)
+
+    return count
+
+
+def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
     """The bitmap with the places of all ``key`` set. What reaches the driver has a fixed size, however many keys there are."""
-    word = F.shiftrightunsigned("key", int(_UPPER)).alias("word")
-    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    found = keys.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_WORDS, np.uint64)
+    place = F.shiftright("key", bits - BITMAP_BITS).alias("place")
+    set_bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    with shuffles_freed(keys.sparkSession):
+        found = keys.select(place).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(set_bit).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << BITMAP_BITS - 6, np.uint64)
     bitmap[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
-@F.arrow_udf(T.LongType())
-def _key(groups: pa.Array, phrases: pa.Array) -> pa.Array:
-    keys = []
-    for group, phrase in zip(groups.to_pylist(), phrases.to_pylist()):
-        seed = xxhash.xxh64_intdigest(group)
-        first, *others = (np.array([xxhash.xxh64_intdigest(word, seed)], np.uint64) for word in phrase.split(" "))
-        for word in others:
-            first = followed(first, word)
-        keys.append(first.view(np.int64)[0])
-    return pa.array(keys, pa.int64())
-
-
 def frequent_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
     """``group``, ``phrase`` and ``count`` of all phrases of up to ``longest`` words that come at least ``least`` times.
 
     ``texts`` has a ``group`` and a binary ``text``, neither null. The empty phrase has the number of a group's words.
     """
-    spark = texts.sparkSession
-    in_sample = max(1, int(CAUTION * SAMPLE_SHARE * least))
-    sampled = texts.sample(SAMPLE_SHARE, seed=1).mapInArrow(_sampled_keys(longest - 1), "key long, count long")
-    proposed, earlier = _bitmap(sampled.groupBy("key").agg(F.sum("count").alias("n")).filter(F.col("n") >= in_sample)), None
-    found = None
+    share, broadcast, most_words = SAMPLE_SHARE, texts.sparkSession.sparkContext.broadcast, WORDS_PER_BLOCK
+    blocks = stored(texts.mapInArrow(lambda batches: _blocks(batches, most_words), "size long, words binary, names binary, of_group binary, groups array<string>"), "word-blocks")
+    # Some dozens of values for each word, so that few phrases share one.
+    bits = min(63, max(32, (blocks.agg(F.sum("size")).first()[0] or 0).bit_length() + 5))
+
+    def frequent_keys(counts: Callable, at_least: int) -> np.ndarray:
+        found = blocks.mapInArrow(counts, "key long, count long").groupBy("key").agg(F.sum("count").alias("n"))
+        return _bitmap(found.filter(F.col("n") >= at_least), bits)
+
+    proposed = broadcast(frequent_keys(_key_counts(longest - 1, bits, share), max(1, int(CAUTION * share * least))))
+    earlier, frequent = None, np.zeros_like(proposed.value)
     while True:
-        known = spark.sparkContext.broadcast(proposed)
-        counted = texts.mapInArrow(_counts(longest, known, earlier), "group string, phrase string, count long")
-        counted = counted.groupBy("group", "phrase").agg(F.sum("count").alias("count"))
-        counted = stored(counted.filter((F.col("count") >= least) | (F.col("phrase") == "")), "frequent-phrases")
-        found = found.unionByName(counted) if found else counted
-        # Phrases of full length open no border.
-        parts = counted.filter((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < longest))
-        missed = _bitmap(parts.select(_key("group", "phrase").alias("key"))) & ~proposed
-        if not missed.any():
-            return found
-        proposed, earlier = proposed | missed, known
+        found = frequent_keys(_key_counts(longest, bits, 1.0, proposed, earlier), least)
+        frequent |= found
+        if not (found & ~proposed.value).any():
+            break
+        earlier, proposed = proposed, broadcast(proposed.value | found)
+    counted = blocks.mapInArrow(_exact_counts(longest, broadcast(frequent)), "group string, phrase string, count long")
+    counted = counted.groupBy("group", "phrase").agg(F.sum("count").alias("count"))
+    return stored(counted.filter((F.col("count") >= least) | (F.col("phrase") == "")), "frequent-phrases")
 
 
 def _first_rows(rows: DataFrame, group: str, order: list[Column], n: int) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from barwise.llm import phrases
@@ -52,8 +53,9 @@ def test_equals_the_definition_whatever_the_sample_proposes(spark, monkeypatch,
     monkeypatch.setattr(phrases, "SAMPLE_SHARE", share)
     monkeypatch.setattr(phrases, "WORDS_PER_BLOCK", 500)
     monkeypatch.setattr(phrases, "BYTES_PER_SLICE", 64)
+    monkeypatch.setattr(phrases, "STRETCH", 16)
     # A sample that proposes nothing leaves all to the border.
-    monkeypatch.setattr(phrases, "CAUTION", 0.7 if share else 10**9)
+    monkeypatch.setattr(phrases, "CAUTION", 1.0 if share else 10**9)
     rows = _rows()
     found = phrases.collocations(ready(spark).createDataFrame(rows, SCHEMA).repartition(3), least=12, most=15)
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
@@ -61,12 +63,20 @@ def test_equals_the_definition_whatever_the_sample_proposes(spark, monkeypatch,
     assert got == plain_collocations(rows, 12, 15) and len(got) > 30
 
 
-def test_only_parts_that_are_frequent_open_a_border():
-    block = phrases.Block()
-    block.add("en", b"a b c. a b")
-    bitmap = phrases.np.zeros(phrases.BITMAP_WORDS, phrases.np.uint64)
-    assert [int(p.counts[1:].sum()) for p in phrases.phrases_of(block, 3)] == [5, 3, 1]
-    assert [int(p.counts[1:].sum()) for p in phrases.phrases_of(block, 3, bitmap)] == [5, 0, 0]
+def test_only_parts_that_are_proposed_open_a_border():
+    # a b c. a b
+    words, keys = np.array([1, 2, 3, 0, 1, 2, 0]), np.arange(1, 5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    nothing, all_words = np.zeros((2, 1 << phrases.BITMAP_BITS - 6), np.uint64)
+    place = keys >> phrases._PLACE
+    np.bitwise_or.at(all_words, place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63)))
+
+    def begins(*args):
+        return [found.tolist() for found, _ in phrases.candidates(words, keys, 3, *args)]
+
+    assert begins() == [[0, 1, 2, 4, 5], [0, 1, 4], [0]]
+    assert begins(nothing) == [[0, 1, 2, 4, 5], [], []]
+    assert begins(all_words) == [[0, 1, 2, 4, 5], [0, 1, 4], []]
+    assert begins(all_words, nothing) == [[], [0, 1, 4], []]
 
 
 def test_empty_table(spark):
