@@ -85,6 +85,7 @@ def with_emas(
     order: str | Sequence[str] = "date",
     row_positions: str | None = None,
     keep_block: str | None = None,
+    sums: bool = False,
 ) -> DataFrame:
     """Add one adjusted exponential mean of ``source`` per entry of ``outputs`` (name -> alpha).
 
@@ -99,6 +100,11 @@ def with_emas(
     number the rows again. ``keep_block`` keeps the block number of the
     (single) group under that name: windows ordered by it and ``order``
     reuse this mean's sort.
+
+    With ``sums`` the means continue a series whose earlier rows are not in the
+    frame. Columns ``<name>_sum`` and ``<name>_weight`` have the weighted sum of
+    its earlier values and their weight (null: there are none), the same on all
+    rows of a key. They come back with the values up to each row included.
     """
     keys = as_list(key)
     orders = as_list(order)
@@ -148,8 +154,20 @@ def with_emas(
             discount = F.lit(math.exp(-rate * block))
             num = F.col(num_name) + discount * F.coalesce(prev_num, F.lit(0.0))
             den = F.col(den_name) + discount * F.coalesce(prev_den, F.lit(0.0))
-            value = F.when(has_value, num / den)
-            out = out.withColumn(name, F.last(value, ignorenulls=True).over(carry)).drop(num_name, den_name)
+            if not sums:
+                value = F.when(has_value, num / den)
+                out = out.withColumn(name, F.last(value, ignorenulls=True).over(carry)).drop(num_name, den_name)
+                continue
+            # In terms of the current row, whose value has weight 1.
+            now, since_start = F.exp(-offset * F.lit(rate)), F.exp(-F.col(pos_name) * F.lit(rate))
+            total, weight = (
+                now * F.coalesce(part, F.lit(0.0)) + since_start * F.coalesce(f"{name}_{kind}", F.lit(0.0))
+                for part, kind in ((num, "sum"), (den, "weight"))
+            )
+            latest = F.last(F.when(has_value, total / weight), ignorenulls=True).over(carry)
+            earlier = F.when(F.col(f"{name}_weight") > 0, F.col(f"{name}_sum") / F.col(f"{name}_weight"))
+            out = out.withColumns({name: F.coalesce(latest, earlier), f"{name}_sum": total, f"{name}_weight": weight})
+            out = out.drop(num_name, den_name)
         out = out.drop(f"__end_{group[0]}")
         out = out.withColumnRenamed(blk_name, keep_block) if keep_block else out.drop(blk_name)
     return out.drop(pos_name)

@@ -608,9 +608,9 @@ def stream_signal_history_job(
         feed_streams.feed_stream(spark, table_path(data_dir, "bar_feed"), max_files_per_trigger)
     )
     lists = listings(spark, listings_dir or data_dir)
-    sink = signals.signal_history_sink(lists, f"{root}/bars", f"{root}/history", f"{root}/staging")
+    sink = signals.signal_history_sink(lists, f"{root}/bars", f"{root}/history", f"{root}/states", f"{root}/staging")
     feed_streams.run_stream(updates, sink, checkpoint)
-    return feed_streams.current_rows(spark, f"{root}/history", signals.HISTORY_KEY).select(*HISTORY_COLUMNS)
+    return signals.read_signal_history(spark, f"{root}/history", f"{root}/states")
 
 
 def stream_alert_events_job(

@@ -44,3 +44,22 @@ def test_other_tickers_do_not_matter(spark):
     left = {r["date"]: r["e"] for r in alone.collect()}
     right = {r["date"]: r["e"] for r in mixed.filter("ticker = 'A'").collect()}
     assert left == right
+
+
+@pytest.mark.parametrize("ignore_na", [True, False])
+def test_sums_continue_a_series_cut_anywhere(spark, ignore_na):
+    rng = np.random.default_rng(4)
+    x = [None if rng.random() < 0.1 else float(v) for v in rng.normal(50, 3, 4000)]
+    alphas = {"e": alpha_from(span=12), "f": alpha_from(com=10)}
+    sums = ["e_sum", "e_weight", "f_sum", "f_weight"]
+    got, state = [], [None] * 4
+    for first, last in ((0, 3), (3, 4), (4, 3000), (3000, 4000)):
+        rows = [("T", i, x[i], *state) for i in range(first, last)]
+        part = spark.createDataFrame(rows, "ticker string, date int, x double, e_sum double, e_weight double, f_sum double, f_weight double")
+        found = with_emas(part, "x", alphas, ignore_na=ignore_na, sums=True).orderBy("date").collect()
+        got += [(r.e, r.f) for r in found]
+        state = [found[-1][name] for name in sums]
+    series = pd.Series(x, dtype=float)
+    for i, alpha in enumerate(alphas.values()):
+        want = series.ewm(alpha=alpha, adjust=True, ignore_na=ignore_na).mean()
+        np.testing.assert_allclose(np.array([g[i] for g in got], float), want.to_numpy(), rtol=1e-9)

@@ -1,6 +1,7 @@
 """Streams over a feed split into files: restart and replay give the batch result."""
 
 import datetime as dt
+import math
 import os
 import shutil
 
@@ -14,6 +15,9 @@ from tests.compare import assert_same_rows, duck_connection
 from tests.conftest import data_root
 
 
+UPDATES = "ticker string, date date, open double, high double, low double, close double, volume long, fetched_at timestamp, row_id long, deliveries long"
+
+
 def _split_feed(source_dir: str, target: str, parts: int = 4) -> list[str]:
     """Write the feed as ``parts`` files in delivery order; returns the file paths."""
     table = pq.read_table(f"{source_dir}/bar_feed.parquet").sort_by([("fetched_at", "ascending"), ("row_id", "ascending")])
@@ -67,6 +71,36 @@ def test_signal_history_stream(spark, split_feed):
     assert_same_rows(final, duck_connection(source), oracle_queries()["stream_signal_history"])
 
 
+def test_new_last_bars_are_computed_without_older_ones(spark, tmp_path, monkeypatch):
+    def bars(days, batch_id):
+        # Made-up prices; ticker B has a late bar in the third batch.
+        rows = [(t, date, 50 + 7 * math.sin(date.toordinal() * k), 600_000 + date.day) for t, k in (("A", 0.7), ("B", 0.3)) for date in days[t]]
+        batch = spark.createDataFrame([(t, d, None, None, None, c, v, None, batch_id, 1) for t, d, c, v in rows], UPDATES)
+        sink(batch, batch_id)
+        return rows
+
+    listings = spark.createDataFrame([(t, t, t, "Shops", "X") for t in "AB"], "ticker string, symbol2 string, company_name string, industry string, exchange string")
+    tables = [str(tmp_path / name) for name in ("bars", "history", "states", "staging")]
+    sink = signals.signal_history_sink(listings, *tables)
+    day = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(120)]
+    read, reads = signals.read_current_bars, []
+    monkeypatch.setattr(signals, "read_current_bars", lambda *args: reads.append(args[2]) or read(*args))
+    late = day[40]
+    rows = bars({"A": day[:60], "B": [d for d in day[:60] if d != late]}, 0)
+    rows += bars({"A": day[60:62], "B": day[60:61]}, 1)
+    assert not reads
+    rows += bars({"A": day[62:63], "B": [late]}, 2)
+    rows += bars({"A": day[63:], "B": day[61:]}, 3)
+    assert reads == [2]
+    got = sorted(map(tuple, signals.read_signal_history(spark, tables[1], tables[2]).collect()))
+    whole = spark.createDataFrame(rows, "ticker string, date date, close double, volume long")
+    want = sorted(map(tuple, jobs.daily.indicator_history(whole).collect()))
+    assert len(got) == 240
+    for g, w in zip(got, want):
+        assert [v if isinstance(v, float) else None for v in g] == pytest.approx([v if isinstance(v, float) else None for v in w], abs=1e-9)
+        assert [v for v in g if not isinstance(v, float)] == [v for v in w if not isinstance(v, float)]
+
+
 def test_alert_event_stream_equals_backfill(spark, split_feed):
     source, files, feed_dir, tmp = split_feed
     run = dict(out_dir=str(tmp / "alerts_out"), max_files_per_trigger=2, listings_dir=source)
