@@ -39,10 +39,11 @@ from barwise.operators.indicators import (
 from barwise.plans import daily
 from barwise.schemas import ALERT_COLUMNS, HISTORY_COLUMNS
 from barwise.session import checkpoint_root, output_path
+from barwise.sources import bar_table
 from barwise.sources import history as history_io
 from barwise.sources import payloads as payload_io
 from barwise.sources import price_csv
-from barwise.sources.tables import read_table, table_path
+from barwise.sources.tables import read_table, read_table_or_none, table_path
 from barwise.streaming import feed as feed_streams
 from barwise.streaming import signals
 
@@ -100,9 +101,10 @@ def _day_dir(root: str, column: str, day: dt.date) -> str:
 
 
 def merge_bar_deliveries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the current bars as a table keyed by ticker and date and return it."""
-    bars = current_bars(spark, data_dir)
-    return _written(bars.repartition("ticker").sortWithinPartitions("ticker", "date"), _out(spark, data_dir, "current_bars", out_dir))
+    """Merge what the feed has got since the last run into the table of current bars, and return the table."""
+    table = _out(spark, data_dir, "current_bars", out_dir)
+    bar_table.merge_new_files(spark, table_path(data_dir, "bar_feed"), table)
+    return bar_table.read_bars(spark, table)
 
 
 def lookback_job(spark: SparkSession, data_dir: str, as_of=None, days: int = daily.LOOKBACK_DAYS) -> DataFrame:
@@ -416,7 +418,7 @@ def daily_run_job(
     digest_dir = _day_dir(f"{root}/alert_digest", "run_date", day)
     skipped = day.weekday() in set(int(d) for d in skip_days)
     # A skipped day has no digest; one that an earlier run left is replaced by an empty table.
-    if not skipped or feed_streams.read_table_or_none(spark, digest_dir) is not None:
+    if not skipped or read_table_or_none(spark, digest_dir) is not None:
         reports.alert_digest(alerts, day, skip_days).drop("run_date").write.mode("overwrite").parquet(digest_dir)
     return alerts.select(*ALERT_COLUMNS).orderBy(*screen.ALERT_ORDER)
 

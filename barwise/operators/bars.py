@@ -42,6 +42,30 @@ def merge_bar_deliveries(feed: DataFrame) -> DataFrame:
     ).select(*CURRENT_BAR_COLUMNS)
 
 
+def merged_with_ids(feed: DataFrame) -> DataFrame:
+    """Like ``merge_bar_deliveries``, with the distinct delivery ids of each bar (``row_ids``) instead of their number."""
+    once = feed.withColumn("__delivery_order", delivery_order()).groupBy("ticker", "date", "row_id").agg(
+        *[F.first(c).alias(c) for c in PRICE_COLUMNS + ["volume", "fetched_at", "__delivery_order"]]
+    )
+    merged = once.groupBy("ticker", "date").agg(
+        F.max_by(F.struct(*[nan_to_null(c).alias(c) for c in PRICE_COLUMNS], "volume", "fetched_at", "row_id"), "__delivery_order").alias("bar"),
+        F.collect_list("row_id").alias("row_ids"),
+    )
+    return merged.select("ticker", "date", "bar.*", "row_ids")
+
+
+def upsert_bars(bars: DataFrame, newer: DataFrame) -> DataFrame:
+    """Two tables of bars with their delivery ids as one: the latest delivery wins, each id counts once.
+
+    It does not matter which deliveries came to which table, nor whether some came to both.
+    """
+    value = F.struct(*PRICE_COLUMNS, "volume", "fetched_at", "row_id")
+    merged = bars.unionByName(newer).groupBy("ticker", "date").agg(
+        F.max_by(value, delivery_order()).alias("bar"), F.array_distinct(F.flatten(F.collect_list("row_ids"))).alias("row_ids")
+    )
+    return merged.select("ticker", "date", "bar.*", "row_ids")
+
+
 def delivery_order():
     """Key ordered like (fetched_at, row_id): the latest delivery has the greatest key."""
     return time_then_id_key("fetched_at", "row_id")

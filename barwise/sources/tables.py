@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from barwise import schemas
 
@@ -26,6 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_table_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A written table, or None if there is none at ``path``."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bar_feed")
 
