@@ -45,7 +45,7 @@ from barwise.sources import payloads as payload_io
 from barwise.sources import price_csv
 from barwise.sources.tables import read_table, read_table_or_none, table_path
 from barwise.streaming import feed as feed_streams
-from barwise.streaming import signals
+from barwise.streaming import prices, signals
 
 # ---------------------------------------------------------------------------
 # Inputs
@@ -629,3 +629,14 @@ def stream_alert_events_job(
     feed_streams.run_stream(updates, sink, checkpoint)
     alerts = feed_streams.current_rows(spark, f"{root}/alerts", signals.ALERT_KEY)
     return alerts.select("as_of", *ALERT_COLUMNS).orderBy("as_of", *screen.ALERT_ORDER)
+
+
+def stream_price_sources_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Parse service payloads and CSV exports as they arrive; return the bars of both, the newest of each day."""
+    root, checkpoint = _stream_paths(spark, "stream_price_sources", data_dir, out_dir)
+    paths = [table_path(data_dir, name) for name in ("price_payloads", "price_files")]
+    arrivals = prices.arrivals(spark, *paths, max_files_per_trigger)
+    feed_streams.run_stream(arrivals, prices.price_sink(f"{root}/bars", f"{root}/quarantine", f"{root}/staging"), checkpoint)
+    return prices.read_price_bars(spark, f"{root}/bars")

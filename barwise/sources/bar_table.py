@@ -43,9 +43,14 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _replace_months(bars: DataFrame, table: str) -> None:
-    """Write the bars' months in the place of the table's own; its other months stay untouched."""
-    sized = bars.hint("rebalance", "month").sortWithinPartitions("month", "ticker", "date")
-    sized.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{table}/bars")
+    """Write the bars' months in the place of the table's own; its other months stay untouched.
+
+    A month of merged bars is one file. The number of tasks is given, as adaptive
+    execution would have few tasks write all months one after another.
+    """
+    parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_month = bars.repartition(parts, "month").sortWithinPartitions("month", "ticker", "date")
+    by_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{table}/bars")
 
 
 def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table: str, run: str) -> None:

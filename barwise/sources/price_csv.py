@@ -60,7 +60,11 @@ def parsed_lines(files: DataFrame) -> DataFrame:
 
 def csv_rejects(files: DataFrame) -> DataFrame:
     """Lines whose date does not parse, with file and line number."""
-    return parsed_lines(files).filter(F.col("date").isNull()).select(
+    return rejected_lines(parsed_lines(files))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.col("date").isNull()).select(
         "file_id", "ticker", "line_number", "line", F.lit("bad_date").alias("reason")
     )
 
