@@ -6,10 +6,11 @@ part, and it takes one tree of many to bring them together. Vectors are
 compared within the leaves, verified pairs are united, and the members of each
 united set are compared once more to count their direct links.
 
-Vectors of each length have trees of their own, fitted on at most
-``SAMPLE_ROWS`` of them, chosen by a hash of their id; every vector is then sent
-through every tree of its length. Lengths with few vectors need no trees. Equal vectors count as
-one until the end, and large groups are cut up without parting any pair.
+Vectors of each length have trees of their own, fitted on a sample of them of at
+most ``SAMPLE_BYTES``, chosen by a hash of their id; every vector is then sent
+through every tree of its length. Trees get deeper with the table, so that leaves
+stay small, as long as the sample has a few vectors for each leaf. Equal vectors
+count as one until the end, and large groups are cut up without parting any pair.
 """
 
 from __future__ import annotations
@@ -25,45 +26,51 @@ from barwise.llm.graph import connected_components, in_slices, join_sets
 from barwise.llm.runtime import stored
 from barwise.llm.vectors import by_group, directions, lengths, matrix, usable
 
-SAMPLE_ROWS = 20_000
+SAMPLE_BYTES = 1 << 26
+SAMPLED_PER_LEAF = 4
 TREES = 8
 LEAF_ROWS = 2000
 LARGEST_GROUP = 2000
-# Half the width, in units of the vectors' length, of the band around a split that goes to both sides.
-SPILL = 0.02
+# Members of one component that are compared by one task to count their links.
+COUNTED_TOGETHER = 256
+# Half the width of the band around a split that goes to both sides, in standard deviations along the split.
+SPILL = 0.15
 _ROWS_AT_ONCE = 512
 
-Tree = tuple[np.ndarray, np.ndarray]
+# Directions, thresholds and half widths of the bands of all splits.
+Tree = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def grow_tree(sample: np.ndarray, levels: int, seed: int) -> Tree:
-    """Split directions and thresholds, level by level; the children of node i are 2i + 1 and 2i + 2."""
+    """Splits level by level; the children of node i are 2i + 1 and 2i + 2."""
     rng = np.random.default_rng(seed)
     splits = directions(rng.standard_normal(((1 << levels) - 1, sample.shape[1])))
-    thresholds = np.zeros(len(splits))
-    node = np.zeros(len(sample), np.int64)
-    for i in range(len(splits)):
-        inside = node == i
-        if inside.any():
-            along = sample[inside] @ splits[i]
+    # Where a node has too few sampled vectors to tell, directions that are spread evenly set the band.
+    thresholds, bands = np.zeros(len(splits)), np.full(len(splits), SPILL / math.sqrt(sample.shape[1]))
+    inside = [np.arange(len(sample))]
+    for i, split in enumerate(splits):
+        along = sample[inside[i]] @ split
+        if len(along):
             thresholds[i] = np.quantile(along, rng.uniform(0.4, 0.6))
-            node[inside] = 2 * i + 1 + (along > thresholds[i])
-    return splits, thresholds
+        if len(along) >= SAMPLED_PER_LEAF:
+            bands[i] = SPILL * along.std()
+        inside += [inside[i][along <= thresholds[i]], inside[i][along > thresholds[i]]]
+    return splits, thresholds, bands
 
 
 def leaves_of(vectors: np.ndarray, tree: Tree, levels: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, leaf) for every leaf that a row reaches."""
-    splits, thresholds = tree
+    splits, thresholds, bands = tree
     rows, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
     for _ in range(levels):
         beyond = np.einsum("ij,ij->i", vectors[rows], splits[node]) - thresholds[node]
-        left, right = beyond <= SPILL, beyond > -SPILL
+        left, right = beyond <= bands[node], beyond > -bands[node]
         rows, node = np.concatenate([rows[left], rows[right]]), np.concatenate([2 * node[left] + 1, 2 * node[right] + 2])
     return rows, node
 
 
 def _leaves(vector: str, forests: dict[int, tuple[int, list[Tree]]]) -> Column:
-    """All leaves that each vector reaches in the trees for its length (levels and trees), as numbers; 0 where there are none."""
+    """All leaves that each vector reaches in the trees for its length (levels and trees), as numbers; 0 for the only vector of its length."""
 
     @F.arrow_udf("array<long>")
     def route(column: pa.Array) -> pa.Array:
@@ -99,10 +106,11 @@ def near_duplicate_vectors(
     distinct = stored(able.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
 
     forests = {}
-    for length, n in distinct.groupBy(F.size("vector")).count().filter(F.col("count") > LEAF_ROWS).collect():
-        levels = min(math.ceil(math.log2(n / LEAF_ROWS)), int(math.log2(SAMPLE_ROWS / 16)))
-        share = F.pmod(F.xxhash64("node"), F.lit(n // SAMPLE_ROWS + 1)) == 0
-        sample = distinct.filter((F.size("vector") == length) & share).select("vector").limit(SAMPLE_ROWS).toArrow().column(0).combine_chunks()
+    for length, n in distinct.groupBy(F.size("vector")).count().filter(F.col("count") > 1).collect():
+        most = SAMPLE_BYTES // (8 * length)
+        levels = max(1, min(math.ceil(math.log2(n / LEAF_ROWS)), int(math.log2(most / SAMPLED_PER_LEAF))))
+        share = F.pmod(F.xxhash64("node"), F.lit(n // most + 1)) == 0
+        sample = distinct.filter((F.size("vector") == length) & share).select("vector").limit(most).toArrow().column(0).combine_chunks()
         forests[length] = levels, [grow_tree(directions(matrix(sample)), levels, seed) for seed in range(TREES)]
 
     @by_group
@@ -138,7 +146,7 @@ def near_duplicate_vectors(
     components = stored(connected_components(grouped(met, "node", "vector").mapInArrow(link, "a long, b long"), "a", "b"), "vector-components")
 
     whole = components.union(components.select(F.col("component").alias("node"), "component").distinct())
-    members = in_slices(distinct.join(whole, "node"), ["component"], "node", LARGEST_GROUP)
+    members = in_slices(distinct.join(whole, "node"), ["component"], "node", COUNTED_TOGETHER)
     members = members.withColumn("group", F.xxhash64("component", "low", "high"))
     counted = grouped(members, "node", "slice", "low", "high", "copies", "vector").mapInArrow(count, "node long, links long")
     links = counted.groupBy("node").agg(F.sum("links").alias("links"))

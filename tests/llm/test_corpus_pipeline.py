@@ -37,6 +37,13 @@ def test_rows_of_one_id_are_compared_one_by_one(spark):
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(first, 3), ("alone", None), (second, 7), (third, 8)]
 
 
+def test_other_columns_come_back_as_they_were(spark):
+    rows = [(1, "one two three four five", "mine", 7, "r", "k"), (2, "One two three four five", "yours", 8, "s", "l")]
+    docs = ready(spark).createDataFrame(rows, "doc_id long, text string, row_id string, text_hash int, row string, known string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == rows[:1]
+
+
 def test_empty_table(spark, data_dir):
     docs = ready(spark).createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:

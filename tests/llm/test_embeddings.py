@@ -28,6 +28,7 @@ def vectors():
 def test_links_equal_brute_force(spark, monkeypatch, leaf_rows, most_rows):
     monkeypatch.setattr(embedding_dedup, "LEAF_ROWS", leaf_rows)
     monkeypatch.setattr(embedding_dedup, "LARGEST_GROUP", most_rows)
+    monkeypatch.setattr(embedding_dedup, "COUNTED_TOGETHER", most_rows)
     rows = vectors()
     got = embedding_dedup.near_duplicate_vectors(ready(spark).createDataFrame(rows, SCHEMA), 0.98).collect()
     usable = [i for i, r in enumerate(rows) if r[0] < 1000]
@@ -44,6 +45,24 @@ def test_links_equal_brute_force(spark, monkeypatch, leaf_rows, most_rows):
     assert sorted(tuple(r) for r in got) == sorted(expected)
 
 
+@pytest.mark.parametrize("dimensions", [64, 768])
+def test_pairs_at_the_limit_meet_in_some_leaf(dimensions):
+    rng = np.random.default_rng(dimensions)
+    a, b = (rng.standard_normal((4000, dimensions)) for _ in range(2))
+    a = embedding_dedup.directions(a)
+    across = embedding_dedup.directions(b - a * (a * b).sum(axis=1, keepdims=True))
+    near = 0.98 * a + math.sqrt(1 - 0.98**2) * across
+    levels, reached, met = 7, 0, np.zeros(len(a), bool)
+    for seed in range(embedding_dedup.TREES):
+        tree = embedding_dedup.grow_tree(np.concatenate([a, near]), levels, seed)
+        (rows, leaves), (near_rows, near_leaves) = (embedding_dedup.leaves_of(v, tree, levels) for v in (a, near))
+        both = np.intersect1d(rows << 32 | leaves, near_rows << 32 | near_leaves)
+        met[both >> 32] = True
+        reached += len(rows) / len(a)
+    print(f"{dimensions} dimensions: {met.mean():.4f} of pairs meet, a vector reaches {reached:.1f} leaves of {embedding_dedup.TREES} trees")
+    assert met.mean() > 0.99 and reached < 3 * embedding_dedup.TREES
+
+
 @pytest.mark.parametrize("block", [4096, 20])
 def test_neighbours_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(nearest, "CANDIDATES_PER_BLOCK", block)
