@@ -36,12 +36,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     same id, a hash of the text decides.
     """
     ready(spark)
-    # Written once, so that a row keeps its number.
-    rows = stored(docs.withColumns({"row_id": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")}), "numbered")
-    found = simhash.near_duplicates(rows, shingle_words=4, max_bits=4, doc_id="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row_id"))
-    kept = rows.select("row_id", "doc_id", "text_hash").join(found, "row_id").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
+    # Written once, so that a row keeps its number. All else that is needed stands in one column beside the documents' own.
+    known = F.struct(F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash"))
+    rows = stored(docs.select(F.struct(*docs.columns).alias("document"), known.alias("known")), "numbered")
+    texts = rows.select(F.col("known.row").alias("row"), F.col("document.text").alias("text"))
+    found = simhash.near_duplicates(texts, shingle_words=4, max_bits=4, doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    numbers = rows.select("known.row", "known.text_hash", F.col("document.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row")).alias("first")
+    kept = numbers.join(found, "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, F.col("known.row") == F.col("row"), "left_semi").select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +55,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, id 0 after each, in pieces with their place in a sequence."""
+    """Token ids of every document, id 0 after each, in pieces with their place in a sequence.
+
+    A null or empty text is the id 0 alone.
+    """
     ready(spark)
     ids = units.file_token_ids("text", tokenizer_file("byte_bpe_50k.json"), last_id=0)
     pieces = docs.select("doc_id", ids.alias("ids")).select("doc_id", F.explode(packing.cut("ids", SEQUENCE_TOKENS)).alias("p"))
@@ -68,6 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages on the ``documents`` of a folder; an empty table goes through them and gives no sequences."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
