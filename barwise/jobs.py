@@ -323,7 +323,7 @@ def alert_outcomes_job(spark: SparkSession, data_dir: str, horizons: Iterable[in
     """How prices moved after every past alert, per action and number of bars ahead."""
     bars = current_bars(spark, data_dir)
     dates = feed(spark, data_dir).select(F.col("date").alias("as_of")).distinct()
-    alerts = daily.alert_backfill(bars, listings(spark, data_dir), dates).filter(F.col("as_of") == F.col("date"))
+    alerts = daily.alert_backfill(bars, listings(spark, data_dir), dates, own_dates=True)
     return trading.alert_outcomes(alerts.select("ticker", "date", "action"), bars, list(horizons))
 
 

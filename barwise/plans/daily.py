@@ -114,13 +114,15 @@ def replay_windows(
     new_dates: DataFrame | None = None,
     rsi_below: float = RSI_BELOW,
     close_above: float = CLOSE_ABOVE,
+    own_dates: bool = False,
 ) -> DataFrame:
     """The lookback windows that can end in an alert: their bars, with the run date as column ``as_of``.
 
     An alert needs an oversold RSI and a sufficient close on the latest bar
     of the window. Both are the same in every window that is long enough to
     have an RSI, so they are computed once per bar, and only the run dates
-    for which such a bar is the ticker's latest are replayed.
+    for which such a bar is the ticker's latest are replayed, or with
+    ``own_dates`` only the bar's own date among them.
 
     With ``changes`` (ticker, first, last) only the run dates a change can
     affect are kept: first .. last + ``days`` of the changed ticker, plus
@@ -136,6 +138,8 @@ def replay_windows(
     by_ticker = Window.partitionBy("ticker")
     end = F.date_add("date", days)
     until = F.least(end, F.date_sub(F.lead("date").over(by_ticker.orderBy("date")), 1))
+    if own_dates:
+        until = F.col("date")
     can_alert = (F.col("rsi") < min(rsi_below, OVERSOLD)) & (F.col("close") > close_above)
     screened = with_rsi(bars.select("ticker", "date", "close", "volume").repartition(parts, "ticker")).withColumn("__until", until)
     screened = screened.withColumn("__ends", F.when(can_alert, F.sequence("date", "__until")))
@@ -165,17 +169,19 @@ def alert_backfill(
     days: int = LOOKBACK_DAYS,
     changes: DataFrame | None = None,
     new_dates: DataFrame | None = None,
+    own_dates: bool = False,
     **thresholds,
 ) -> DataFrame:
     """The daily alert list of every run date in ``run_dates``, each over its own lookback window.
 
     Series are keyed by (ticker, as_of) and run the same window chain as the
     daily screen. ``changes`` and ``new_dates`` restrict the replay to the
-    run dates that a batch of changed bars can affect (see ``replay_windows``).
+    run dates that a batch of changed bars can affect, and ``own_dates`` to
+    those on which the alerting bar is new (see ``replay_windows``).
     """
     universe = restrict_to_symbols(bars, universe_symbols(listings, excluded))
     limits = {name: thresholds[name] for name in ("rsi_below", "close_above") if name in thresholds}
-    series = replay_windows(universe, run_dates, days, changes, new_dates, **limits)
+    series = replay_windows(universe, run_dates, days, changes, new_dates, own_dates=own_dates, **limits)
     history = indicator_history(series, key=["ticker", "as_of"])
     latest = latest_bar(history, key=["ticker", "as_of"])
     screened = latest.filter(F.coalesce(screen_condition(**thresholds), F.lit(False)))

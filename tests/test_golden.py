@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 
 from barwise.functions.ema import with_ema
 from barwise.operators import policy, research, screen, universe
+from barwise.operators.bars import with_price_change, with_rolling_mean
 from barwise.operators.indicators import (
     with_action_signal,
     with_chaikin,
     with_macd,
     with_rsi,
 )
+from barwise.operators.universe import quarantine_tickers
 from barwise.plans import daily
 from tests.helpers import approx_list, bars, column, day
 
@@ -174,3 +176,18 @@ def test_q_table_fills_eight_states(spark):
     rows = policy.q_table(values).collect()
     assert len(rows) == 8
     assert sum(r["S"] for r in rows) == 1.5 and all(r["B"] == 0.0 for r in rows)
+
+
+def test_price_change_and_rolling_mean_by_hand(spark):
+    rows = bars(spark, [10.0, 12.0, None, 11.0, 10.5, 10.5])
+    changed = with_price_change(rows)
+    assert column(changed, "change") == [None, 2.0, None, None, -0.5, 0.0]
+    assert column(changed, "gain") == [None, 2.0, None, None, 0.0, 0.0]
+    assert column(changed, "loss") == [None, 0.0, None, None, 0.5, 0.0]
+    assert column(with_rolling_mean(rows, n=2), "rolling_mean") == [None, 11.0, None, None, 10.75, 10.5]
+
+
+def test_quarantine_reasons_by_hand(spark):
+    window = bars(spark, [1.0, 2.0], "A").union(bars(spark, [1.0, 2.0], "B", volumes=[None, None])).union(bars(spark, [1.0], "Z"))
+    symbols = spark.createDataFrame([("A",), ("B",), ("C",)], "ticker string")
+    assert sorted(map(tuple, quarantine_tickers(window, symbols).collect())) == [("B", "no_volume", 2), ("C", "no_rows", 0)]

@@ -29,3 +29,12 @@ def test_backfill_skips_dates_without_alerts(spark):
     replay = jobs.alert_backfill_job(spark, data)
     assert set(replay.columns) >= {"as_of", "ticker", "action"}
     assert all(r["action"] in ("Buy", "Sell") for r in replay.collect())
+
+
+def test_own_dates_are_the_alerts_of_new_bars(spark):
+    data = f"{data_root()}/sf0.01"
+    bars, listings = jobs.current_bars(spark, data), jobs.listings(spark, data)
+    dates = bars.select(F.col("date").alias("as_of")).filter("as_of >= '2025-06-01'").distinct()
+    every, own = (jobs.daily.alert_backfill(bars, listings, dates, own_dates=flag) for flag in (False, True))
+    want = sorted(tuple(r) for r in every.filter("as_of = date").collect())
+    assert want and sorted(tuple(r) for r in own.collect()) == want
