@@ -22,11 +22,14 @@ gets back the counts over all blocks. One of the blocks that have seen a
 sequence then reports it to the partition of its history, which adds up what
 follows there and answers those that need it for C(h) or a(h). Only distinct
 sequences travel, sorted and packed, so frequent words don't burden a partition.
+Keys are counted in ``WAVES`` ranges, one after the other, and tables that serve
+no later step are removed, so that little lies on disk at any time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +39,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.runtime import arrow_batches, stored
+from barwise.llm.runtime import arrow_batches, few_large_rows, scratch_folder, stored
 
 LONGEST = 3
 DISCOUNTED = 5
 TOKENS_PER_BLOCK = 1 << 20
 TOKENS_PER_PARTITION = 1_500_000
+WAVES = 2
 # No word is empty or a space.
 _END, _START = (np.uint64(xxhash.xxh64_intdigest(w)) for w in (b"", b" "))
 # The last two bits of a key tell the length of its sequence less one, or that it holds start tokens only.
@@ -67,36 +71,58 @@ def followed(sequence: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-class Block:
-    """The tokens of some documents and the keys of all sequences that end with them.
+class Sequences:
+    """The tokens of some documents and, by length, the keys of the sequences that end with each token.
 
-    ``place[n]`` has, for each token, where the key of the n + 1 tokens up to it
-    is among the distinct ``keys``, and ``before[n]`` that of the n + 1 tokens
-    before it.
+    ``starts`` has the first token of each document, and ``only_start`` the keys
+    of the sequences before it, which hold start tokens only.
     """
 
     def __init__(self, row: dict):
-        sizes, training = np.array(row["sizes"]), np.array(row["training"])
+        self.sizes, self.training = np.array(row["sizes"]), np.array(row["training"])
         words = np.frombuffer(row["words"], "<u8")[unpacked(row["tokens"]).astype(np.int64)]
-        self.starts = np.cumsum(sizes) - sizes
+        self.starts = np.cumsum(self.sizes) - self.sizes
         sequences, only_start = [words], [np.full(1, _START)]
         for _ in range(1, LONGEST):
             history = np.roll(sequences[-1], 1)
             history[self.starts] = only_start[-1]
             sequences.append(followed(history, words))
             only_start.append(followed(only_start[-1], _START))
-        keys = [s & ~_KIND | np.uint64(n) for n, s in enumerate(sequences)] + [s | _ONLY_START for s in only_start]
-        self.keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+        self.keys = [s & ~_KIND | np.uint64(n) for n, s in enumerate(sequences)]
+        self.only_start = np.concatenate(only_start) | _ONLY_START
+
+    def counted(self, chosen: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct keys among the ``chosen``, how often each comes in training, and which come in texts outside training."""
+        learned = np.repeat(self.training, self.sizes)
+        among = [chosen(k) for k in self.keys]
+        together = np.concatenate([k[a] for k, a in zip(self.keys, among)])
+        learned = np.concatenate([learned[a] for a in among])
+        starts = self.only_start[chosen(self.only_start)]
+        inside, times = np.unique(together[learned], return_counts=True)
+        other = np.unique(together[~learned])
+        distinct = np.unique(np.concatenate([inside, other, starts]))
+        counts, outside = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), bool)
+        counts[np.searchsorted(distinct, inside)] = times
+        outside[np.searchsorted(distinct, other)] = True
+        at = np.searchsorted(distinct, starts)
+        counts[at], outside[at] = self.training.sum(), not self.training.all()
+        return distinct, counts, outside
+
+
+class Block:
+    """The distinct ``keys`` of some documents' sequences, and where the key of each sequence is among them.
+
+    ``place[n]`` has, for each token, the place of the n + 1 tokens up to it,
+    and ``before[n]`` that of the n + 1 tokens before it.
+    """
+
+    def __init__(self, row: dict):
+        sequences = Sequences(row)
+        self.starts = sequences.starts
+        self.keys, place = np.unique(np.concatenate([*sequences.keys, sequences.only_start]), return_inverse=True)
         self.place, starts = place[:-LONGEST].reshape(LONGEST, -1), place[-LONGEST:]
         self.before = np.roll(self.place, 1, axis=1)
         self.before[:, self.starts] = starts[:, None]
-        learned = np.repeat(training, sizes)
-        self.counts = sum(np.bincount(p[learned], minlength=len(self.keys)) for p in self.place)
-        self.counts[starts] = training.sum()
-        # Which sequences come in texts outside training.
-        self.outside = np.zeros(len(self.keys), bool)
-        self.outside[self.place[:, ~learned]] = True
-        self.outside[starts] = not training.all()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], most_tokens: int) -> Iterator[pa.RecordBatch]:
@@ -228,22 +254,47 @@ def score_documents(documents: DataFrame, training: str, doc_id: str = "doc_id",
     each. Without any training text all unseen words are equally likely.
     """
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(training), F.lit(False)).alias("training"))
+    spark = documents.sparkSession
+    with few_large_rows(spark), scratch_folder(spark, "counted-blocks") as blocks:
+        with scratch_folder(spark, "token-counts") as folder:
+            counted, model, partitions = _counted_blocks(texts, folder, blocks)
+        return stored(_scores(counted, model, partitions, blocks), "language-model-scores")
+
+
+def _part(keys: np.ndarray, partitions: int) -> np.ndarray:
+    """Which partition answers for each key; ascending keys have ascending partitions."""
+    return (keys >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
+
+
+def _by_partition(keys: np.ndarray, partitions: int) -> Iterator[tuple[int, slice]]:
+    part = _part(keys, partitions)
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    return ((int(part[a]), slice(a, b)) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
+def _together(answers: DataFrame, name: str, *columns: str) -> DataFrame:
+    return answers.groupBy("block").agg(F.collect_list(F.struct("part", *columns)).alias(name))
+
+
+def _counted_blocks(texts: DataFrame, folder: str, result: str) -> tuple[DataFrame, Model, int]:
+    """Blocks of tokens with the counts of their sequences, what all tasks know, and the number of partitions that answer.
+
+    The blocks are stored in the folder ``result``, and what only this step needs in ``folder``.
+    """
     most_tokens = TOKENS_PER_BLOCK
     blocks = stored(texts.mapInArrow(
         lambda batches: _blocks(batches, most_tokens),
-        "block long, doc_ids array<long>, training array<boolean>, sizes array<long>, n_tokens long, n_training long, tokens binary, words binary"), "token-blocks")
+        "block long, doc_ids array<long>, training array<boolean>, sizes array<long>, n_tokens long, n_training long, tokens binary, words binary"), "blocks", folder)
     n_tokens, n_training = (n or 0 for n in blocks.agg(F.sum("n_tokens"), F.sum("n_training")).first())
     partitions = n_tokens // TOKENS_PER_PARTITION + 1
 
-    def by_partition(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-        part = (keys >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-        return ((int(part[a]), slice(a, b)) for a, b in zip(cuts, cuts[1:]) if a < b)
+    def ask_counts(wave: int) -> Callable[[dict], Iterator[tuple]]:
+        def ask(row: dict) -> Iterator[tuple]:
+            keys, counts, outside = Sequences(row).counted(lambda keys: _part(keys, partitions) * np.uint64(WAVES) // np.uint64(partitions) == wave)
+            for part, of in _by_partition(keys, partitions):
+                yield part, row["block"], packed(np.diff(keys[of], prepend=np.uint64(0))), packed(2 * counts[of] + outside[of])
 
-    def ask_counts(row: dict) -> Iterator[tuple]:
-        block = Block(row)
-        for part, of in by_partition(block.keys):
-            yield part, row["block"], packed(np.diff(block.keys[of], prepend=np.uint64(0))), packed(2 * block.counts[of] + block.outside[of])
+        return ask
 
     def add_counts(asked: pa.Table) -> pa.Table:
         """A row for each asking block, and one without a block: how many sequences of each length occur how often."""
@@ -268,13 +319,23 @@ def score_documents(documents: DataFrame, training: str, doc_id: str = "doc_id",
         })
 
     asks = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-    asked = blocks.mapInArrow(_by_row(ask_counts, asks), "part long, block long, keys binary, counts binary")
-    answers = stored(asked.groupBy("part").applyInArrow(add_counts, "part long, block long, counts binary, often array<long>"), "sequence-counts")
+    waves = []
+    for wave in range(WAVES):
+        asked = blocks.mapInArrow(_by_row(ask_counts(wave), asks), "part long, block long, keys binary, counts binary")
+        answered = asked.groupBy("part").applyInArrow(add_counts, "part long, block long, counts binary, often array<long>")
+        waves.append(stored(answered, f"counts-{wave}", folder))
+    answers = reduce(DataFrame.unionByName, waves)
 
     often = np.zeros(4 * _COUNTS, np.int64)
     for at, n in answers.filter("block is null").select(F.posexplode("often")).groupBy("pos").agg(F.sum("col")).collect():
         often[at] = n
     model = Model(n_training, often.reshape(4, _COUNTS)[:LONGEST])
+    counted = blocks.join(_together(answers.filter("block is not null"), "counted", "counts"), "block")
+    return stored(counted, "blocks", result), model, partitions
+
+
+def _scores(counted: DataFrame, model: Model, partitions: int, folder: str) -> DataFrame:
+    """The scores of all texts in blocks with counts; partitions add up what follows each history."""
 
     def ask_following(row: dict) -> Iterator[tuple]:
         block, counts, own, outside = _counted(row)
@@ -282,7 +343,7 @@ def score_documents(documents: DataFrame, training: str, doc_id: str = "doc_id",
         asked = model.asked(block, counts)
         sent = np.flatnonzero(asked | (mass > 0))
         keys, mass, lower, asked = block.keys[sent], mass[sent].view("<u8"), lower[sent].view("<u8"), asked[sent]
-        for part, of in by_partition(keys):
+        for part, of in _by_partition(keys, partitions):
             yield part, row["block"], packed(np.diff(keys[of], prepend=np.uint64(0))), packed(asked[of]), packed(mass[of]), packed(lower[of])
 
     def add_following(asked: pa.Table) -> pa.Table:
@@ -297,13 +358,9 @@ def score_documents(documents: DataFrame, training: str, doc_id: str = "doc_id",
             sums[name] = pa.array([packed(total[w].view("<u8")) for w in wanted], pa.binary())
         return pa.table({"part": asked.column("part"), "block": asked.column("block"), **sums})
 
-    def together(answers: DataFrame, name: str, *columns: str) -> DataFrame:
-        return answers.groupBy("block").agg(F.collect_list(F.struct("part", *columns)).alias(name))
-
-    counted = blocks.join(together(answers.filter("block is not null"), "counted", "counts"), "block")
     asks = pa.schema([("part", pa.int64()), ("block", pa.int64()), *((name, pa.binary()) for name in ("keys", "asked", "mass", "lower"))])
     asked = counted.mapInArrow(_by_row(ask_following, asks), "part long, block long, keys binary, asked binary, mass binary, lower binary")
-    sums = stored(asked.groupBy("part").applyInArrow(add_following, "part long, block long, mass binary, lower binary"), "history-sums")
+    sums = stored(asked.groupBy("part").applyInArrow(add_following, "part long, block long, mass binary, lower binary"), "history-sums", folder)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -323,5 +380,5 @@ def score_documents(documents: DataFrame, training: str, doc_id: str = "doc_id",
                      pa.array(np.full(len(known), model.tokens)), pa.array(base), pa.array(likely)],
                     ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return counted.join(together(sums, "sums", "mass", "lower"), "block", "left").mapInArrow(
+    return counted.join(_together(sums, "sums", "mass", "lower"), "block", "left").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

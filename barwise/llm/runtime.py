@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,24 +33,44 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Within it, a query's shuffle files go as soon as it ends, instead of when the driver next collects garbage."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within it, the session has another value of a setting."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
+
+
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, a query's shuffle files go as soon as it ends, instead of when the driver next collects garbage."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def few_large_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, rows of several MB go to Python a few at a time, which keeps workers small."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder under the cluster's shared checkpoint folder, removed with all in it at the end."""
+    path = scratch_path(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back.
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, or to ``folder``, and read back.
 
     Cuts the lineage: a lost executor repeats only what comes after, several
     readers share one computation, and its shuffle files take no room any more.
     """
-    path = scratch_path(df.sparkSession, name)
+    path = f"{folder}/{name}" if folder else scratch_path(df.sparkSession, name)
     with shuffles_freed(df.sparkSession):
         df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
