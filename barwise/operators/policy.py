@@ -2,15 +2,15 @@
 
 Each (ticker, state, action) cell starts at 0 and is updated in date order
 by q <- q + 0.8 * (reward + 0.5 * q), i.e. 1.4 * q + 0.8 * reward. There is
-no next-state term, so cells are independent and the scoring is a grouped
-aggregate: an ordered fold over the cell's rows. A cell holds at most one
-row per logged step of one ticker, so its size is bounded by the length of
-that ticker's history.
+no next-state term, so cells are independent. An update is a linear map of q,
+and so are several in a row: n steps make 1.4^n * q + gain. The steps of each
+month are summed up to such a map in parallel, however many rows a cell has,
+and only the maps, one a month, are applied one after the other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.operators.research import ticker_states
@@ -18,21 +18,25 @@ from barwise.operators.research import ticker_states
 ACTIONS = ["B", "S", "H"]
 LEARNING_RATE = 0.8
 DISCOUNT = 0.5
+# What one update makes of the value before it.
+GROWTH = 1 + LEARNING_RATE * DISCOUNT
 
 
 def q_values(log: DataFrame) -> DataFrame:
     """q and number of updates per ticker, state and action; unknown actions and null states are skipped."""
     usable = log.filter(F.col("state").isNotNull() & F.col("action").isin(*ACTIONS))
-    cells = usable.groupBy("ticker", "state", "action").agg(
-        F.sort_array(F.collect_list(F.struct("date", "reward"))).alias("steps"),
-        F.count(F.lit(1)).alias("updates"),
+    cell, month = ["ticker", "state", "action"], F.trunc("date", "month").alias("month")
+    steps = usable.select(*cell, month, "date", "reward")
+    newest_first = Window.partitionBy(*cell, "month").orderBy(F.desc("date"), F.desc("reward"))
+    gain = F.lit(LEARNING_RATE) * F.col("reward") * F.pow(F.lit(GROWTH), F.row_number().over(newest_first) - 1)
+    # A missing reward leaves its cell without a value.
+    known = F.count("gain") == F.count(F.lit(1))
+    months = steps.withColumn("gain", gain).groupBy(*cell, "month").agg(
+        F.when(known, F.sum("gain")).alias("gain"), F.count(F.lit(1)).alias("steps")
     )
-    fold = F.aggregate(
-        "steps",
-        F.lit(0.0),
-        lambda q, s: q + F.lit(LEARNING_RATE) * (s["reward"] + F.lit(DISCOUNT) * q),
-    )
-    return cells.select("ticker", "state", "action", fold.alias("q"), "updates")
+    maps = F.sort_array(F.collect_list(F.struct("month", "steps", "gain")))
+    q = F.aggregate(maps, F.lit(0.0), lambda q, m: F.pow(F.lit(GROWTH), m["steps"]) * q + m["gain"])
+    return months.groupBy(*cell).agg(q.alias("q"), F.sum("steps").alias("updates"))
 
 
 def q_table(values: DataFrame) -> DataFrame:

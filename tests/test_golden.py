@@ -1,7 +1,10 @@
 """Hand-computed cases for the indicator, signal, screen and research rules."""
 
 import datetime as dt
+import math
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwise.functions.ema import with_ema
@@ -162,6 +165,20 @@ def test_q_update_fold(spark):
     assert row["updates"] == 3
 
 
+def test_q_over_many_months_equals_the_updates_one_by_one(spark):
+    rng = random.Random(1)
+    rewards = {"S1": [rng.uniform(-1, 1) for _ in range(400)], "S2": [-1.0] + [0.0] * 2500, "S3": [1.0, None, 1.0], "S4": [0.0] * 50 + [2.0]}
+    log = [("T", day(i), state, "H", r) for state, given in rewards.items() for i, r in enumerate(given)]
+    got = {r["state"]: r for r in policy.q_values(spark.createDataFrame(log, "ticker string, date date, state string, action string, reward double")).collect()}
+    for state in ("S1", "S2", "S4"):
+        q = 0.0
+        for r in rewards[state]:
+            q += 0.8 * (r + 0.5 * q)
+        assert got[state]["q"] == pytest.approx(q, rel=1e-9)
+    assert got["S2"]["q"] == -math.inf and got["S2"]["updates"] == 2501
+    assert got["S3"]["q"] is None and got["S3"]["updates"] == 3
+
+
 def test_greedy_tie_order(spark):
     table = spark.createDataFrame(
         [("T", "S1", 0.0, 1.0, 1.0), ("T", "S2", 0.0, 0.0, 0.0), ("T", "S3", 2.0, 2.0, 1.0)],
