@@ -119,7 +119,15 @@ class Block:
     def __init__(self, row: dict):
         sequences = Sequences(row)
         self.starts = sequences.starts
-        self.keys, place = np.unique(np.concatenate([*sequences.keys, sequences.only_start]), return_inverse=True)
+        keys = np.concatenate([*sequences.keys, sequences.only_start])
+        del sequences
+        # As np.unique does, but with half the memory: the arrays of a block are most of what a worker holds.
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.concatenate([[True], keys[1:] != keys[:-1]])
+        place = np.empty(len(keys), np.int32)
+        place[order] = np.cumsum(first, dtype=np.int32) - 1
+        self.keys = keys[first]
         self.place, starts = place[:-LONGEST].reshape(LONGEST, -1), place[-LONGEST:]
         self.before = np.roll(self.place, 1, axis=1)
         self.before[:, self.starts] = starts[:, None]
