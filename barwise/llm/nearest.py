@@ -82,7 +82,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, vec_id
     blocks = -(-offered.count() // CANDIDATES_PER_BLOCK) or 1
 
     def dealt(df: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:
-        number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n)).alias(own)
+        # Both sides' keys need one type: an int and a long of equal value go to different partitions.
+        number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n)).cast("int").alias(own)
         return df.select(number, "vec_id", "vector").withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
     def tile(asked: pa.Table, offered: pa.Table) -> pa.Table:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from barwise.llm import embedding_dedup, nearest
-from barwise.llm.runtime import ready
+from barwise.llm.runtime import ready, setting
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node string, rank int"
 
@@ -79,6 +79,18 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, block):
     assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in got} == expected
 
 
+def test_all_blocks_meet_when_partitions_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CANDIDATES_PER_BLOCK", 40)
+    monkeypatch.setattr(nearest, "QUERIES_PER_BLOCK", 5)
+    x = np.random.default_rng(3).standard_normal((200, 8))
+    df = ready(spark).createDataFrame([(i, v.tolist(), 0, "x", 1) for i, v in enumerate(x)], SCHEMA)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        got = {(r.query_id, r["rank"]): r.vec_id for r in nearest.nearest_neighbours(df.filter("vec_id % 10 = 0"), df, 3).collect()}
+    x = x.astype("f4").astype("f8")
+    near = [np.argsort([-2.0 if i == q else -nearest.cosines(x[q][None], v[None])[0] for i, v in enumerate(x)]) for q in range(0, 200, 10)]
+    assert got == {(10 * q, rank): int(order[rank]) for q, order in enumerate(near) for rank in (1, 2, 3)}
+
+
 def test_each_length_is_compared_within_itself(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "LEAF_ROWS", 30)
     rows = vectors()[:-1]
