@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.katz import followed, packed, unpacked
-from barwise.llm.runtime import arrow_batches, shuffles_freed, stored
+from barwise.llm.runtime import arrow_batches, few_large_rows, shuffles_freed, stored
 
 SAMPLE_SHARE = 0.1
 # Words that are drawn into the sample together.
@@ -134,7 +134,8 @@ def candidates(words: np.ndarray, keys: np.ndarray, longest: int, proposed: np.n
         if length == longest:
             return
         member = np.ones(len(begins), bool) if proposed is None else in_bitmap(proposed, found)
-        known = member if earlier is None else in_bitmap(earlier, found)
+        # A phrase that is not of the earlier ones may still share a place with one. Its own parts tell.
+        known = member if earlier is None else in_bitmap(earlier, found) & ~new
         # Both parts of a longer phrase are here, one word apart.
         pair = np.flatnonzero(member[:-1] & member[1:] & (np.diff(begins) == 1))
         new = np.ones(len(pair), bool) if earlier is None else ~(known[pair] & known[pair + 1])
@@ -154,8 +155,9 @@ def _key_counts(longest: int, bits: int, share: float = 1.0, proposed: Broadcast
                     drawn = np.random.default_rng(len(words)).random(len(words) // STRETCH + 1) < share
                     words = np.where(np.repeat(drawn, STRETCH)[: len(words)], words, 0)
                 for _, found in candidates(words, block.keys, longest, proposed and proposed.value, earlier and earlier.value):
-                    found = np.sort(found >> np.uint64(64 - bits))
-                    first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+                    found = found >> np.uint64(64 - bits)
+                    found.sort()
+                    first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
                     counts = np.diff(first, append=len(found))
                     yield from pa.table({"key": found[first].view(np.int64), "count": counts}).to_batches(1 << 16)
 
@@ -217,17 +219,18 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
         found = blocks.mapInArrow(counts, "key long, count long").groupBy("key").agg(F.sum("count").alias("n"))
         return _bitmap(found.filter(F.col("n") >= at_least), bits)
 
-    proposed = broadcast(frequent_keys(_key_counts(longest - 1, bits, share), max(1, int(CAUTION * share * least))))
-    earlier, frequent = None, np.zeros_like(proposed.value)
-    while True:
-        found = frequent_keys(_key_counts(longest, bits, 1.0, proposed, earlier), least)
-        frequent |= found
-        if not (found & ~proposed.value).any():
-            break
-        earlier, proposed = proposed, broadcast(proposed.value | found)
-    counted = blocks.mapInArrow(_exact_counts(longest, broadcast(frequent)), "group string, phrase string, count long")
-    counted = counted.groupBy("group", "phrase").agg(F.sum("count").alias("count"))
-    return stored(counted.filter((F.col("count") >= least) | (F.col("phrase") == "")), "frequent-phrases")
+    with few_large_rows(texts.sparkSession):
+        proposed = broadcast(frequent_keys(_key_counts(longest - 1, bits, share), max(1, int(CAUTION * share * least))))
+        earlier, frequent = None, np.zeros_like(proposed.value)
+        while True:
+            found = frequent_keys(_key_counts(longest, bits, 1.0, proposed, earlier), least)
+            frequent |= found
+            if not (found & ~proposed.value).any():
+                break
+            earlier, proposed = proposed, broadcast(proposed.value | found)
+        counted = blocks.mapInArrow(_exact_counts(longest, broadcast(frequent)), "group string, phrase string, count long")
+        counted = counted.groupBy("group", "phrase").agg(F.sum("count").alias("count"))
+        return stored(counted.filter((F.col("count") >= least) | (F.col("phrase") == "")), "frequent-phrases")
 
 
 def _first_rows(rows: DataFrame, group: str, order: list[Column], n: int) -> DataFrame:

@@ -79,5 +79,19 @@ def test_only_parts_that_are_proposed_open_a_border():
     assert begins(all_words, nothing) == [[], [0, 1, 4], []]
 
 
+def test_a_phrase_that_shares_a_place_with_a_proposed_one_still_opens_its_border():
+    # a b c, where "a" was not proposed earlier, but something else in the place of "a b" was.
+    words, keys = np.array([1, 2, 3, 0]), np.arange(1, 5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    (_, one), (_, two), _ = phrases.candidates(words, keys, 3)
+
+    def bitmap(*found):
+        bits, place = np.zeros(1 << phrases.BITMAP_BITS - 6, np.uint64), np.array(found) >> phrases._PLACE
+        np.bitwise_or.at(bits, place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63)))
+        return bits
+
+    earlier, proposed = bitmap(*one[1:], *two), bitmap(*one, *two)
+    assert [begins.tolist() for begins, _ in phrases.candidates(words, keys, 3, proposed, earlier)] == [[], [0], [0]]
+
+
 def test_empty_table(spark):
     assert phrases.collocations(ready(spark).createDataFrame([], SCHEMA)).count() == 0
