@@ -12,9 +12,16 @@ from barwise.functions.columns import as_list, nan_to_null, time_then_id_key
 from barwise.schemas import BAR_COLUMNS, CURRENT_BAR_COLUMNS
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
+# Tasks that merge deliveries or go along whole series get about so many rows, however large the feed.
+ROWS_PER_PARTITION = 200_000
 
 
-def merge_bar_deliveries(feed: DataFrame) -> DataFrame:
+def partitions_for(feed: DataFrame) -> int:
+    """Number of partitions for the feed's deliveries or bars. Of a table as it is stored, only the metadata is read."""
+    return max(feed.sparkSession.sparkContext.defaultParallelism, -(-feed.count() // ROWS_PER_PARTITION))
+
+
+def merge_bar_deliveries(feed: DataFrame, partitions: int | None = None) -> DataFrame:
     """One current bar per (ticker, date): the latest delivery wins.
 
     The winner has the latest ``fetched_at``; among equal ``fetched_at`` the
@@ -22,11 +29,12 @@ def merge_bar_deliveries(feed: DataFrame) -> DataFrame:
     Prices and volume come from the winner with NaN turned into null;
     ``deliveries`` counts the distinct ``row_id`` values of the key.
 
-    The aggregate is combined map-side before the shuffle, so a ticker with
-    many provisional deliveries per day (an index series) is reduced to one
-    partial row per task and key before it moves.
+    With ``partitions`` the deliveries are dealt out once, by ticker and date,
+    to so many tasks, which bounds what each of them holds. Without it Spark's
+    settings decide.
     """
-    ranked = feed.withColumn("__delivery_order", delivery_order())
+    dealt = feed.repartition(partitions, "ticker", "date") if partitions else feed
+    ranked = dealt.withColumn("__delivery_order", delivery_order())
     merged = ranked.groupBy("ticker", "date").agg(
         *[F.max_by(c, "__delivery_order").alias(c) for c in PRICE_COLUMNS + ["volume", "fetched_at", "row_id"]],
         F.count_distinct("row_id").alias("deliveries"),
@@ -42,9 +50,10 @@ def merge_bar_deliveries(feed: DataFrame) -> DataFrame:
     ).select(*CURRENT_BAR_COLUMNS)
 
 
-def merged_with_ids(feed: DataFrame) -> DataFrame:
+def merged_with_ids(feed: DataFrame, partitions: int | None = None) -> DataFrame:
     """Like ``merge_bar_deliveries``, with the distinct delivery ids of each bar (``row_ids``) instead of their number."""
-    once = feed.withColumn("__delivery_order", delivery_order()).groupBy("ticker", "date", "row_id").agg(
+    dealt = feed.repartition(partitions, "ticker", "date") if partitions else feed
+    once = dealt.withColumn("__delivery_order", delivery_order()).groupBy("ticker", "date", "row_id").agg(
         *[F.first(c).alias(c) for c in PRICE_COLUMNS + ["volume", "fetched_at", "__delivery_order"]]
     )
     merged = once.groupBy("ticker", "date").agg(
