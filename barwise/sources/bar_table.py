@@ -16,10 +16,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators.bars import merged_with_ids, upsert_bars
+from barwise.operators.bars import merged_with_ids, partitions_for, upsert_bars
 from barwise.schemas import BAR_FEED, CURRENT_BAR_COLUMNS
 from barwise.sources.tables import read_table_or_none
 
+# A month gets one more file for so many partitions. Ten years of bars have 120 months.
+PARTITIONS_PER_FILE = 100
 
 BARS = (
     "ticker string, date date, open double, high double, low double, close double, volume long, "
@@ -42,23 +44,28 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _replace_months(bars: DataFrame, table: str) -> None:
+def _replace_months(bars: DataFrame, table: str, partitions: int | None = None) -> None:
     """Write the bars' months in the place of the table's own; its other months stay untouched.
 
-    A month of merged bars is one file. The number of tasks is given, as adaptive
-    execution would have few tasks write all months one after another.
+    A month of merged bars is one file, or several with some tickers each where
+    the bars need many ``partitions`` (default: by their number). The number of
+    tasks is given, as adaptive execution would have few tasks write all months
+    one after another.
     """
-    parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_month = bars.repartition(parts, "month").sortWithinPartitions("month", "ticker", "date")
+    partitions = partitions or partitions_for(bars)
+    tasks = max(partitions, int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    part_of_month = F.pmod(F.xxhash64("ticker"), F.lit(-(-partitions // PARTITIONS_PER_FILE)))
+    by_month = bars.repartition(tasks, "month", part_of_month).sortWithinPartitions("month", "ticker", "date")
     by_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{table}/bars")
 
 
 def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table: str, run: str) -> None:
     """Merge deliveries into the table; months that they don't change are not written."""
-    newer = merged_with_ids(deliveries).withColumn("month", month_of())
+    partitions = partitions_for(deliveries)
+    newer = merged_with_ids(deliveries, partitions).withColumn("month", month_of())
     bars = read_table_or_none(spark, f"{table}/bars", BARS)
     if bars is None:
-        _replace_months(newer, table)
+        _replace_months(newer, table, partitions)
         return
     newer = _written(newer, f"{table}/arrived")
     # At most one value for each month of the calendar, here and below.

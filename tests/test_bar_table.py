@@ -6,6 +6,7 @@ import os
 import pytest
 
 from barwise import jobs
+from barwise.operators import bars
 from barwise.schemas import BAR_FEED
 from barwise.sources import bar_table
 
@@ -81,3 +82,17 @@ def test_a_single_file_that_grows_and_an_empty_feed(spark, tmp_path):
         bar_table.merge_new_files(spark, f"{data}/one.parquet", table)
         want = jobs.merge_bar_deliveries(spark.createDataFrame(rows, BAR_FEED))
         assert sorted(map(tuple, bar_table.read_bars(spark, table).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_larger_feed_is_merged_in_more_partitions(spark, tmp_path, monkeypatch):
+    data = str(tmp_path / "data")
+    feed = [_row(12 * i + month, f"T{i}", month, float(i)) for i in range(30) for month in range(1, 13)]
+    _add(spark, data, "first", feed)
+    monkeypatch.setattr(bars, "ROWS_PER_PARTITION", 20)
+    for rows in (jobs.current_bars(spark, data), jobs.bars_by_ticker(spark, data)):
+        assert rows.rdd.getNumPartitions() == 18
+        assert sorted((r.ticker, r.date.month, r.close, r.deliveries) for r in rows.collect()) == sorted((r[1], r[2].month, r[6], 1) for r in feed)
+    monkeypatch.setattr(bar_table, "PARTITIONS_PER_FILE", 6)
+    merged = jobs.merge_bar_deliveries_job(spark, data, out_dir=str(tmp_path / "table"))
+    assert {sum(f.endswith(".parquet") and f.startswith("part-") for f in files) for files in _months(str(tmp_path / "table")).values()} <= {2, 3}
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, jobs.current_bars(spark, data).collect()))
