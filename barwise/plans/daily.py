@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import as_list
 from barwise.operators.bars import lookback, merge_bar_deliveries
-from barwise.operators.indicators import OVERSOLD, with_mean_volume, with_momentum, with_rsi
+from barwise.operators.indicators import OVERSOLD, action_signal_column, with_mean_volume, with_momentum, with_rsi
 from barwise.operators.screen import ALERT_ORDER, CLOSE_ABOVE, RSI_BELOW, latest_bar, screen_condition, to_alert_rows
 from barwise.operators.universe import (
     EXCLUDED_INDUSTRY,
@@ -25,6 +25,7 @@ from barwise.operators.universe import (
     restrict_to_symbols,
     universe_symbols,
 )
+from barwise.operators.windows import WINDOW_SCHEMA, window_signals
 from barwise.schemas import HISTORY_COLUMNS
 
 LOOKBACK_DAYS = 365
@@ -106,7 +107,7 @@ def distinct_tickers(alerts: DataFrame) -> DataFrame:
     return alerts.select("ticker").distinct()
 
 
-def replay_windows(
+def alerting_windows(
     bars: DataFrame,
     run_dates: DataFrame,
     days: int = LOOKBACK_DAYS,
@@ -115,50 +116,34 @@ def replay_windows(
     rsi_below: float = RSI_BELOW,
     close_above: float = CLOSE_ABOVE,
     own_dates: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """The lookback windows that can end in an alert: their bars, with the run date as column ``as_of``.
+    """The latest bar of each lookback window that can end in an alert, with the run date as column ``as_of``.
 
     An alert needs an oversold RSI and a sufficient close on the latest bar
     of the window. Both are the same in every window that is long enough to
-    have an RSI, so they are computed once per bar, and only the run dates
-    for which such a bar is the ticker's latest are replayed, or with
-    ``own_dates`` only the bar's own date among them.
+    have an RSI, so they are computed once per bar. Only the run dates for
+    which such a bar is the ticker's latest are replayed, or with
+    ``own_dates`` only the bar's own date among them. All else depends on
+    where the window starts and is computed for each of them, from the
+    ticker's series as it is (see ``window_signals``).
 
     With ``changes`` (ticker, first, last) only the run dates a change can
     affect are kept: first .. last + ``days`` of the changed ticker, plus
     every run date in ``new_dates`` for all tickers.
-
-    A ticker's run dates are at most the days of the calendar. The windows
-    keyed by (ticker, as_of) are satisfied by the clustering by ticker, so the
-    expanded rows are never shuffled. The partition count is given because the
-    bars alone are small enough for adaptive execution to merge them into a
-    few tasks, which would then carry all of the expanded work.
     """
-    parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_ticker = Window.partitionBy("ticker")
-    end = F.date_add("date", days)
-    until = F.least(end, F.date_sub(F.lead("date").over(by_ticker.orderBy("date")), 1))
-    if own_dates:
-        until = F.col("date")
+    spark = bars.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     can_alert = (F.col("rsi") < min(rsi_below, OVERSOLD)) & (F.col("close") > close_above)
-    screened = with_rsi(bars.select("ticker", "date", "close", "volume").repartition(parts, "ticker")).withColumn("__until", until)
-    screened = screened.withColumn("__ends", F.when(can_alert, F.sequence("date", "__until")))
-    ends = F.flatten(F.collect_list("__ends").over(by_ticker))
-    series = screened.withColumn("__all_ends", ends)
+    series = with_rsi(bars.select("ticker", "date", "close", "volume").repartition(parts, "ticker"))
+    series = series.withColumn("can_alert", F.coalesce(can_alert, F.lit(False)))
     if changes is not None:
         series = series.join(changes.select("ticker", "first", "last"), "ticker", "left")
-    own = F.filter("__all_ends", lambda day: day.between(F.col("date"), end))
-    expanded = series.withColumn("as_of", F.explode(own)).drop("rsi", "__until", "__ends", "__all_ends")
-    # One row per day of the calendar, however large the feed.
-    expanded = expanded.join(F.broadcast(run_dates.select("as_of")), "as_of", "left_semi")
-    if changes is None:
-        return expanded
-    affected = F.coalesce(F.col("as_of").between(F.col("first"), F.date_add("last", days)), F.lit(False))
-    if new_dates is not None:
-        flagged = F.broadcast(new_dates.select("as_of").withColumn("__new", F.lit(True)))
-        expanded = expanded.join(flagged, "as_of", "left")
-        affected = affected | F.col("__new").isNotNull()
-    return expanded.filter(affected).drop("__new", "first", "last")
+    # At most one value per day of the calendar, however large the feed.
+    replayed, new = (
+        [] if dates is None else [row.as_of for row in dates.select("as_of").distinct().collect()] for dates in (run_dates, new_dates)
+    )
+    return series.groupBy("ticker").applyInArrow(window_signals(spark, replayed, new, days, own_dates), WINDOW_SCHEMA)
 
 
 def alert_backfill(
@@ -170,29 +155,23 @@ def alert_backfill(
     changes: DataFrame | None = None,
     new_dates: DataFrame | None = None,
     own_dates: bool = False,
+    partitions: int | None = None,
     **thresholds,
 ) -> DataFrame:
     """The daily alert list of every run date in ``run_dates``, each over its own lookback window.
 
-    Series are keyed by (ticker, as_of) and run the same window chain as the
-    daily screen. ``changes`` and ``new_dates`` restrict the replay to the
-    run dates that a batch of changed bars can affect, and ``own_dates`` to
-    those on which the alerting bar is new (see ``replay_windows``).
+    ``changes`` and ``new_dates`` restrict the replay to the run dates that a
+    batch of changed bars can affect, and ``own_dates`` to those on which the
+    alerting bar is new (see ``alerting_windows``). The series are dealt out to
+    ``partitions`` tasks (default: Spark's setting).
     """
     universe = restrict_to_symbols(bars, universe_symbols(listings, excluded))
     limits = {name: thresholds[name] for name in ("rsi_below", "close_above") if name in thresholds}
-    series = replay_windows(universe, run_dates, days, changes, new_dates, own_dates=own_dates, **limits)
-    history = indicator_history(series, key=["ticker", "as_of"])
-    latest = latest_bar(history, key=["ticker", "as_of"])
+    latest = alerting_windows(universe, run_dates, days, changes, new_dates, own_dates=own_dates, partitions=partitions, **limits)
+    latest = latest.withColumn("action_signal", action_signal_column())
     screened = latest.filter(F.coalesce(screen_condition(**thresholds), F.lit(False)))
     alerts = enrich_company(screened, listings)
     return alerts.select(
         "as_of", "ticker", "company_name", "industry", "date", "close", "rsi",
         F.col("macd_diff_signal").alias("macd"), "daily_mean_volume", F.col("action_signal").alias("action"),
     )
-
-
-def affected_pairs(changes: DataFrame, run_dates: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The (ticker, as_of) pairs whose lookback window holds a change (ticker, first, last), alerting or not."""
-    pairs = changes.select("ticker", F.explode(F.sequence("first", F.date_add("last", days))).alias("as_of"))
-    return pairs.join(F.broadcast(run_dates.select("as_of")), "as_of", "left_semi")
