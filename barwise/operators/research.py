@@ -162,17 +162,24 @@ def epsilon_table(visits: DataFrame) -> DataFrame:
     )
 
 
-def decision_log(features: DataFrame, actions: DataFrame) -> DataFrame:
+def decision_log(features: DataFrame, actions: DataFrame, partitions: int | None = None) -> DataFrame:
     """Step rows with state, reward, price and epsilon, left-joined to the logged actions.
 
     The join is exact on ticker and date; a date logged twice gives two rows.
     """
-    return decision_log_from_steps(with_visit_decay(trim_warmup(features)), actions)
+    return decision_log_from_steps(with_visit_decay(trim_warmup(features)), actions, partitions)
 
 
-def decision_log_from_steps(steps: DataFrame, actions: DataFrame) -> DataFrame:
-    """The decision log from step rows that already carry state, reward, close and epsilon."""
+def decision_log_from_steps(steps: DataFrame, actions: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The decision log from step rows that already carry state, reward, close and epsilon.
+
+    With ``partitions`` so many tasks join steps and actions, which bounds what
+    each of them sorts. Without it Spark's settings decide.
+    """
+    steps = steps.select("ticker", "date", "state", "reward", "close", "epsilon")
     logged = actions.select("ticker", "date", "action", "action_choice")
+    if partitions:
+        steps, logged = (rows.repartition(partitions, "ticker", "date") for rows in (steps, logged))
     joined = steps.join(logged, ["ticker", "date"], "left")
     return joined.select(
         "ticker", "date", "state", "action", "reward", F.col("close").alias("price"), "action_choice", "epsilon"

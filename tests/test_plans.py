@@ -1,8 +1,10 @@
 """Plan shape: no Python in the hot path, map-side combined merge, one shuffle for the indicator chain."""
 
 import datetime as dt
+import re
 
 from barwise import jobs
+from barwise.operators import research
 from barwise.operators.bars import merge_bar_deliveries
 from barwise.plans import daily
 from tests.conftest import data_root
@@ -37,3 +39,13 @@ def test_alerted_history_reads_the_feed_once_and_moves_no_delivery_ids(spark):
     assert plan.count("bar_feed.parquet") == 1
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("row_id" in line for line in exchanges)
+
+
+STEPS = "ticker string, date date, state string, reward double, close double, epsilon double"
+ACTIONS = "ticker string, date date, action string, action_choice string, logged_at timestamp, action_id long"
+
+
+def test_decision_log_is_joined_in_the_given_number_of_tasks(spark):
+    steps, actions = spark.createDataFrame([], STEPS), spark.createDataFrame([], ACTIONS)
+    plan = _plan(research.decision_log_from_steps(steps, actions, partitions=37))
+    assert len(re.findall(r"Exchange hashpartitioning\(ticker#\d+, date#\d+, 37\)", plan)) == 2
