@@ -62,19 +62,24 @@ def earnings_moves(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     ).filter("announcement_days > 0")
 
 
-def trade_gains(actions: DataFrame, bars: DataFrame) -> DataFrame:
+def trade_gains(actions: DataFrame, bars: DataFrame, partitions: int | None = None) -> DataFrame:
     """Shares, cash and gain per ticker and logged date; nothing is sold that is not held.
 
     'B' buys and 'S' sells one share at the date's close. The holding is the
     running sum of the steps less its lowest value below zero so far, which is
-    what remains when sales without a share are left out.
+    what remains when sales without a share are left out. Closes and actions are
+    dealt out together, once, by ticker, to ``partitions`` tasks (default: Spark's
+    setting).
     """
     order = time_then_id_key("logged_at", "action_id")
     logged = actions.withColumn("__order", order).groupBy("ticker", "date").agg(
         F.max_by("action", "__order").alias("action"), F.lit(True).alias("logged")
     )
-    closes = bars.select("ticker", "date", "close").join(logged.select("ticker").distinct(), "ticker", "left_semi")
-    days = closes.join(logged, ["ticker", "date"], "full")
+    days = bars.select("ticker", "date", "close").unionByName(logged, allowMissingColumns=True)
+    days = days.repartition(*([partitions] if partitions else []), "ticker")
+    # A day has at most one bar and one action.
+    days = days.groupBy("ticker", "date").agg(F.max("close").alias("close"), F.max("action").alias("action"), F.max("logged").alias("logged"))
+    days = days.withColumn("__any", F.max("logged").over(Window.partitionBy("ticker"))).filter("__any").drop("__any")
     step = F.when(F.col("close").isNull(), 0).when(F.col("action") == "B", 1).when(F.col("action") == "S", -1).otherwise(0)
     days = days.withColumn("__sum", F.sum(step).over(_so_far()))
     days = days.withColumn("shares", F.col("__sum") - F.least(F.min("__sum").over(_so_far()), F.lit(0)))

@@ -4,7 +4,7 @@ import datetime as dt
 import re
 
 from barwise import jobs
-from barwise.operators import research
+from barwise.operators import research, trading
 from barwise.operators.bars import merge_bar_deliveries
 from barwise.plans import daily
 from tests.conftest import data_root
@@ -49,3 +49,11 @@ def test_decision_log_is_joined_in_the_given_number_of_tasks(spark):
     steps, actions = spark.createDataFrame([], STEPS), spark.createDataFrame([], ACTIONS)
     plan = _plan(research.decision_log_from_steps(steps, actions, partitions=37))
     assert len(re.findall(r"Exchange hashpartitioning\(ticker#\d+, date#\d+, 37\)", plan)) == 2
+
+
+def test_trade_gains_move_bars_once_to_the_given_number_of_tasks(spark):
+    bars, actions = spark.createDataFrame([], "ticker string, date date, close double"), spark.createDataFrame([], ACTIONS)
+    plan = _plan(trading.trade_gains(actions, bars, partitions=37))
+    above_union = plan.split("Union", 1)[0]
+    assert re.findall(r"Exchange (\S+)\(ticker#\d+, (\d+)\)", above_union) == [("hashpartitioning", "37")]
+    assert above_union.count("Exchange") == 1 and "Join" not in plan
