@@ -64,6 +64,11 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(plain, np.uint8, offset=8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
+def distinct_keys(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys, ascending. With counts ``np.unique`` sorts; without, it hashes, which takes far longer for so many."""
+    return np.unique(keys, return_counts=True)[0]
+
+
 def followed(sequence: np.ndarray, token: np.ndarray) -> np.ndarray:
     """Hashes of sequences with one more token at their end."""
     mixed = (sequence ^ (sequence >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
@@ -99,8 +104,8 @@ class Sequences:
         learned = np.concatenate([learned[a] for a in among])
         starts = self.only_start[chosen(self.only_start)]
         inside, times = np.unique(together[learned], return_counts=True)
-        other = np.unique(together[~learned])
-        distinct = np.unique(np.concatenate([inside, other, starts]))
+        other = distinct_keys(together[~learned])
+        distinct = distinct_keys(np.concatenate([inside, other, starts]))
         counts, outside = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), bool)
         counts[np.searchsorted(distinct, inside)] = times
         outside[np.searchsorted(distinct, other)] = True

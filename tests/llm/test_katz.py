@@ -1,5 +1,6 @@
 import math
 import random
+import time
 from collections import Counter
 from functools import cache
 
@@ -81,6 +82,21 @@ def test_pairs_of_many_words_are_learned(spark):
     assert known == pytest.approx(math.log10(2 / 601) + 1000 * math.log10(2 / 3)) and turned < -5000
 
 
+def test_counting_a_block_takes_little_more_than_sorting_it():
+    rng = np.random.default_rng(4)
+    tokens, words = rng.integers(0, 100_000, 500_000).astype("<u4"), rng.integers(0, 1 << 63, 100_000).astype("<u8")
+    sequences = katz.Sequences({"sizes": [100] * 5000, "training": [i % 5 > 0 for i in range(5000)], "words": words.tobytes(), "tokens": katz.packed(tokens)})
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    counting = min(seconds(lambda: sequences.counted(lambda keys: keys > 0)) for _ in range(3))
+    sorting = min(seconds(lambda: np.argsort(np.concatenate(sequences.keys))) for _ in range(3))
+    assert counting < 4 * sorting
+
+
 def test_empty_tables(spark):
     schema = "doc_id long, text string, training boolean"
     assert katz.score_documents(ready(spark).createDataFrame([], schema), "training").count() == 0
