@@ -22,11 +22,16 @@ DISCOUNT = 0.5
 GROWTH = 1 + LEARNING_RATE * DISCOUNT
 
 
-def q_values(log: DataFrame) -> DataFrame:
-    """q and number of updates per ticker, state and action; unknown actions and null states are skipped."""
+def q_values(log: DataFrame, partitions: int | None = None) -> DataFrame:
+    """q and number of updates per ticker, state and action; unknown actions and null states are skipped.
+
+    With ``partitions`` steps and months are dealt out to so many tasks, which
+    bounds what each of them sorts. Without it Spark's settings decide.
+    """
+    tasks = [partitions] if partitions else []
     usable = log.filter(F.col("state").isNotNull() & F.col("action").isin(*ACTIONS))
     cell, month = ["ticker", "state", "action"], F.trunc("date", "month").alias("month")
-    steps = usable.select(*cell, month, "date", "reward")
+    steps = usable.select(*cell, month, "date", "reward").repartition(*tasks, *cell, "month")
     newest_first = Window.partitionBy(*cell, "month").orderBy(F.desc("date"), F.desc("reward"))
     gain = F.lit(LEARNING_RATE) * F.col("reward") * F.pow(F.lit(GROWTH), F.row_number().over(newest_first) - 1)
     # A missing reward leaves its cell without a value.
@@ -36,7 +41,7 @@ def q_values(log: DataFrame) -> DataFrame:
     )
     maps = F.sort_array(F.collect_list(F.struct("month", "steps", "gain")))
     q = F.aggregate(maps, F.lit(0.0), lambda q, m: F.pow(F.lit(GROWTH), m["steps"]) * q + m["gain"])
-    return months.groupBy(*cell).agg(q.alias("q"), F.sum("steps").alias("updates"))
+    return months.repartition(*tasks, "ticker").groupBy(*cell).agg(q.alias("q"), F.sum("steps").alias("updates"))
 
 
 def q_table(values: DataFrame) -> DataFrame:
