@@ -10,10 +10,10 @@ and only the maps, one a month, are applied one after the other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.operators.research import ticker_states
+from barwise.operators.research import STATES
 
 ACTIONS = ["B", "S", "H"]
 LEARNING_RATE = 0.8
@@ -46,10 +46,13 @@ def q_values(log: DataFrame, partitions: int | None = None) -> DataFrame:
 
 def q_table(values: DataFrame) -> DataFrame:
     """Eight states by B, S and H per ticker with a value, 0 where nothing was learned."""
-    wide = values.groupBy("ticker", "state").pivot("action", ACTIONS).agg(F.first("q"))
-    grid = ticker_states(values.select("ticker").distinct())
-    out = grid.join(wide, ["ticker", "state"], "left")
-    return out.select("ticker", "state", *[F.coalesce(F.col(a), F.lit(0.0)).alias(a) for a in ACTIONS])
+
+    def learned(state: str, action: str) -> Column:
+        q = F.first(F.when((F.col("state") == state) & (F.col("action") == action), F.col("q")), ignorenulls=True)
+        return F.coalesce(q, F.lit(0.0)).alias(action)
+
+    rows = F.array(*[F.struct(F.lit(s).alias("state"), *[learned(s, a) for a in ACTIONS]) for s in STATES])
+    return values.groupBy("ticker").agg(rows.alias("rows")).select("ticker", F.inline("rows"))
 
 
 def greedy_policy(table: DataFrame) -> DataFrame:

@@ -179,10 +179,12 @@ def test_q_over_many_months_equals_the_updates_one_by_one(spark):
     assert got["S3"]["q"] is None and got["S3"]["updates"] == 3
 
 
-def test_q_values_keep_the_given_number_of_tasks(spark):
+def test_q_values_and_table_keep_the_given_number_of_tasks(spark):
     log = [(f"T{i}", day(n), "RSI<25 & MACD < 0", "S", 1.0) for i in range(20) for n in range(40)]
     values = policy.q_values(spark.createDataFrame(log, "ticker string, date date, state string, action string, reward double"), partitions=7)
-    assert values.rdd.getNumPartitions() == 7 and values.count() == 20
+    table = policy.q_table(values)
+    assert values.rdd.getNumPartitions() == table.rdd.getNumPartitions() == 7
+    assert values.count() == 20 and table.count() == 160
 
 
 def test_greedy_tie_order(spark):
