@@ -101,6 +101,19 @@ def test_new_last_bars_are_computed_without_older_ones(spark, tmp_path, monkeypa
         assert [v for v in g if not isinstance(v, float)] == [v for v in w if not isinstance(v, float)]
 
 
+def test_signal_stream_keeps_no_second_copy_of_bars_and_one_state_a_month(spark, tmp_path):
+    first = dt.date(2024, 1, 1)
+    rows = [(t, first + dt.timedelta(i), *[10.0 + i % 7] * 4, 100, dt.datetime(2024, 6, 1), i, 1) for t in ("A", "B") for i in range(90)]
+    names = spark.createDataFrame([("A", "A", "Shops"), ("B", "B", "Shops")], "ticker string, symbol2 string, industry string")
+    tables = [str(tmp_path / name) for name in ("bars", "history", "states", "staging")]
+    signals.signal_history_sink(names, *tables)(spark.createDataFrame(rows, UPDATES), 0)
+    assert os.listdir(tables[3]) == ["signals"]
+    aside = spark.read.parquet(f"{tables[3]}/signals/batch=0")
+    # January, February and March of two tickers.
+    assert aside.count() == 180 and aside.filter("state is not null").count() == 6
+    assert signals.read_signal_history(spark, tables[1], tables[2]).count() == 180
+
+
 def test_alert_event_stream_equals_backfill(spark, split_feed):
     source, files, feed_dir, tmp = split_feed
     run = dict(out_dir=str(tmp / "alerts_out"), max_files_per_trigger=2, listings_dir=source)
